@@ -54,6 +54,7 @@ def decode_feed(
     zone: str = "UTC",
     value_col: str = "value",
     default_nulls: bool | None = None,
+    keep_message: bool = False,
 ) -> DataFrame:
     """Add ``spec.columns`` and ``reject_reason`` to every row of ``df``.
 
@@ -61,7 +62,8 @@ def decode_feed(
     costly value is produced by a generator (``inline`` of a one-element
     array), which the optimizer never copies into later filters or
     projections, so neither is repeated per derived column or predicate.
-    ``default_nulls`` overrides the feed's rule for missing numbers.
+    ``default_nulls`` overrides the feed's rule for missing numbers, and
+    ``keep_message`` keeps the parsed text struct as column ``_msg``.
     """
     default = spec.default_nulls if default_nulls is None else default_nulls
     value = F.col(value_col)
@@ -91,6 +93,7 @@ def decode_feed(
         ts.alias("ts"),
         leading_date(time_text).alias("date"),
         reason.alias("reject_reason"),
+        *([msg] if keep_message else []),
     )
 
 

@@ -74,38 +74,25 @@ def minute_bars(quotes: DataFrame) -> DataFrame:
                     F.col("_c.coin2usd").alias("close"), "ticks"))
 
 
-def day_of(ts: Column) -> Column:
-    """Whole UTC days since the epoch of a TIMESTAMP."""
-    return F.floor(F.unix_seconds(ts) / 86_400)
-
-
 def minute_grid_ffill(bars: DataFrame) -> DataFrame:
     """One row per token and whole minute from its first to its last bar, with
     the last known close carried forward (``filled`` marks minutes without a bar).
 
-    A token's grid has one row per minute of its span, whatever its quote
-    volume. Grids are generated and filled per (token, UTC day); a day that
-    starts without a bar takes the last close of the token's earlier days
-    from a small (token, day) summary.
+    Each bar covers the minutes up to the token's next bar, so the grid is
+    produced by expanding bars, with no join: one window per token over its
+    bars (at most one per minute of the span, whatever the quote volume) gives
+    the next bar's minute.
     """
-    span = bars.groupBy("token_symbol").agg(F.min("minute").alias("_first"), F.max("minute").alias("_last"))
-    days = span.select("token_symbol", "_first", "_last",
-                       F.explode(F.sequence(day_of(F.col("_first")), day_of(F.col("_last")))).alias("_day"))
-    lo = F.greatest(F.col("_first"), F.timestamp_seconds(F.col("_day") * 86_400))
-    hi = F.least(F.col("_last"), F.timestamp_seconds(F.col("_day") * 86_400 + 86_340))
-    grid = days.select("token_symbol", "_day",
-                       F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
-    day_bars = bars.select("token_symbol", "minute", "close", day_of(F.col("minute")).alias("_day"))
-    joined = grid.join(day_bars, ["token_symbol", "_day", "minute"], "left")
-    w_in = Window.partitionBy("token_symbol", "_day").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
-    last_close = day_bars.groupBy("token_symbol", "_day").agg(F.max(F.struct("minute", "close")).alias("_lc"))
-    w_days = Window.partitionBy("token_symbol").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = days.select("token_symbol", "_day").join(last_close, ["token_symbol", "_day"], "left").select("token_symbol", "_day", F.max("_lc").over(w_days).getField("close").alias("_carry"))
-    return (joined.withColumn("_in_day", F.last("close", ignorenulls=True).over(w_in))
-            .join(carry, ["token_symbol", "_day"], "left")
-            .select("token_symbol", "minute",
-                    F.coalesce("_in_day", "_carry").alias("price"),
-                    F.col("close").isNull().alias("filled")))
+    w = Window.partitionBy("token_symbol").orderBy("minute")
+    nxt = F.lead("minute").over(w)
+    runs = bars.select("token_symbol", "minute", "close",
+                       F.coalesce(nxt - F.expr("INTERVAL 1 MINUTE"), F.col("minute")).alias("_until"))
+    return runs.select(
+        "token_symbol",
+        F.explode(F.sequence("minute", "_until", F.expr("INTERVAL 1 MINUTE"))).alias("_m"),
+        "minute", "close",
+    ).select("token_symbol", F.col("_m").alias("minute"), F.col("close").alias("price"),
+             (F.col("_m") != F.col("minute")).alias("filled"))
 
 
 def cross_source_spread(quotes: DataFrame) -> DataFrame:
@@ -156,47 +143,61 @@ def feed_gaps(rows: DataFrame, gap_ms: int = 900_000) -> DataFrame:
                     (F.col("ts") - F.col("prev_ts")).alias("gap_ms")))
 
 
-def ewma(quotes: DataFrame, alpha: float = 0.1, bucket_ms: int = 3_600_000) -> DataFrame:
+def ewma(quotes: DataFrame, alpha: float = 0.1, bucket_ms: int = 86_400_000,
+         partitions: int | None = None) -> DataFrame:
     """Exponentially smoothed price per token in (ts, partition, offset) order:
     s_1 = p_1, s_k = alpha * p_k + (1 - alpha) * s_(k-1).
 
-    The recurrence is linear, so it is split by (token, time bucket): each
-    bucket is smoothed from 0 in its own task (``applyInPandas``), then one small
-    per-token pass over bucket summaries gives each bucket's starting value,
-    and s = local + (1 - alpha)^j * start. A hot token is spread over buckets.
+    The recurrence is linear, so it is split by (token, time bucket). Rows are
+    hash-partitioned by (token, bucket), so a hot token is spread over its
+    buckets, and sorted; one vectorised pass per partition (``mapInPandas``)
+    smooths each bucket from 0 and counts its rows. A second pass over the
+    small (token, bucket) summary gives each bucket's starting value, and
+    s = local + (1 - alpha)^j * start, j being the row's index in its bucket.
     """
     decay = 1.0 - alpha
-    schema = ("token_symbol string, _bucket long, kafka_partition int, kafka_offset long, ts long, "
-              "coin2usd double, _local double, _j long")
-
-    def smooth_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ts", "kafka_partition", "kafka_offset"], kind="mergesort")
-        acc, out = 0.0, []
-        for p in pdf["coin2usd"].to_numpy():
-            acc = alpha * p + decay * acc
-            out.append(acc)
-        return pdf.assign(_local=out, _j=range(1, len(pdf) + 1))[
-            ["token_symbol", "_bucket", "kafka_partition", "kafka_offset", "ts", "coin2usd", "_local", "_j"]]
-
+    n_parts = partitions or quotes.sparkSession.sparkContext.defaultParallelism
     staged = quotes.select("token_symbol", *POSITION, "ts", "coin2usd",
-                           F.floor(F.col("ts") / bucket_ms).alias("_bucket"))
-    local = staged.groupBy("token_symbol", "_bucket").applyInPandas(smooth_bucket, schema)
+                           F.floor(F.col("ts") / bucket_ms).cast("long").alias("_bucket"))
+    ordered = (staged.repartition(n_parts, "token_symbol", "_bucket")
+               .sortWithinPartitions("token_symbol", "_bucket", "ts", *POSITION))
+    local_schema = ("token_symbol string, kafka_partition int, kafka_offset long, ts long, "
+                    "coin2usd double, _bucket long, _local double, _j long")
+
+    def smooth(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, acc, j = None, 0.0, 0
+        for pdf in batches:
+            toks, bks, prices = pdf["token_symbol"].tolist(), pdf["_bucket"].tolist(), pdf["coin2usd"].tolist()
+            local, idx = [0.0] * len(prices), [0] * len(prices)
+            for i, (t, b, p) in enumerate(zip(toks, bks, prices)):
+                if (t, b) != key:
+                    key, acc, j = (t, b), 0.0, 0
+                acc = alpha * p + decay * acc
+                j += 1
+                local[i], idx[i] = acc, j
+            yield pdf.assign(_local=local, _j=idx)
+
+    local = ordered.mapInPandas(smooth, local_schema)
     summary = local.groupBy("token_symbol", "_bucket").agg(
         F.max(F.struct("_j", "_local")).alias("_end"),
         F.min(F.struct("ts", *POSITION, "coin2usd")).alias("_first"))
-
-    def carry_token(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_bucket")
-        start = pdf["_first_usd"].iloc[0]   # s_0 = p_1 makes s_1 = p_1
-        starts = []
-        for n, end in zip(pdf["_n"].to_numpy(), pdf["_end_local"].to_numpy()):
-            starts.append(start)
-            start = end + decay ** n * start
-        return pdf.assign(_start=starts)[["token_symbol", "_bucket", "_start"]]
-
-    flat = summary.select("token_symbol", "_bucket", F.col("_end._j").alias("_n"),
-                          F.col("_end._local").alias("_end_local"), F.col("_first.coin2usd").alias("_first_usd"))
-    starts = flat.groupBy("token_symbol").applyInPandas(carry_token, "token_symbol string, _bucket long, _start double")
+    flat = (summary.select("token_symbol", "_bucket", F.col("_end._j").alias("_n"),
+                           F.col("_end._local").alias("_end_local"), F.col("_first.coin2usd").alias("_first_usd"))
+            .repartition(n_parts, "token_symbol").sortWithinPartitions("token_symbol", "_bucket"))
+
+    def carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tok, start = None, 0.0
+        for pdf in batches:
+            starts = []
+            for t, n, end, first in zip(pdf["token_symbol"].tolist(), pdf["_n"].tolist(),
+                                        pdf["_end_local"].tolist(), pdf["_first_usd"].tolist()):
+                if t != tok:
+                    tok, start = t, first   # s_0 = p_1 makes s_1 = p_1
+                starts.append(start)
+                start = end + decay ** n * start
+            yield pd.DataFrame({"token_symbol": pdf["token_symbol"], "_bucket": pdf["_bucket"], "_start": starts})
+
+    starts = flat.mapInPandas(carry, "token_symbol string, _bucket long, _start double")
     return (local.join(starts, ["token_symbol", "_bucket"], "inner")
             .select("token_symbol", *POSITION, "ts", "coin2usd",
                     (F.col("_local") + F.pow(F.lit(decay), F.col("_j")) * F.col("_start")).alias("ewma")))

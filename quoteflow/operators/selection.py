@@ -67,16 +67,6 @@ def kth_smallest(
     return stats.select(*keys, "n").join(answers, list(keys), "inner")
 
 
-def _misra_gries(counts: pd.Series, capacity: int) -> pd.Series:
-    """Reduce exact counts to at most ``capacity`` counters, Misra-Gries style."""
-    if len(counts) <= capacity:
-        return counts
-    top = counts.sort_values(ascending=False)
-    cut = top.iloc[capacity]
-    kept = top.iloc[:capacity] - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(df: DataFrame, item: str, support: float, slack: float,
                   capacity: int = 2_000) -> DataFrame:
     """Items whose count is at least ``support`` * n, with approximate counts.
@@ -99,7 +89,11 @@ def heavy_hitters(df: DataFrame, item: str, support: float, slack: float,
             col = pdf[item].dropna()
             total += len(col)
             counts = counts.add(col.value_counts(), fill_value=0)
-            counts = _misra_gries(counts, capacity)
+            if len(counts) > capacity:
+                # Misra-Gries step: subtract the (capacity+1)-th largest count.
+                top = counts.sort_values(ascending=False)
+                kept = top.iloc[:capacity] - top.iloc[capacity]
+                counts = kept[kept > 0]
         rows = pd.DataFrame({"item": counts.index.astype(str), "cnt": counts.values.astype("int64"), "n": 0})
         yield pd.concat([rows, pd.DataFrame({"item": [None], "cnt": [0], "n": [total]})], ignore_index=True)
 
