@@ -16,7 +16,7 @@ TOPIC_TABLES = {"coin": "coin_msgs", "floor": "floor_msgs"}
 
 def topic_records(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
     """The landed topic of ``feed``, spread over the cluster's cores if small."""
-    return spread(read_table(spark, base_dir, TOPIC_TABLES[feed]))
+    return spread(read_table(spark, base_dir, TOPIC_TABLES[feed]), POSITION)
 
 
 def decoded(spark: SparkSession, base_dir: str, spec: FeedSpec, zone: str = "UTC") -> DataFrame:

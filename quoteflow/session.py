@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,12 +31,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, keys: Sequence[str] = (), min_partitions: int | None = None) -> DataFrame:
     """Spread a batch input that arrives in fewer splits than the cluster has cores.
 
     JSON decoding is CPU-bound, so a landed table stored as one large row group
     would otherwise be decoded by a single task. Inputs that already arrive in
     enough splits (any large table) are returned unchanged, with no shuffle.
+    Rows are hash-partitioned on ``keys`` (their source position), which is
+    deterministic on retry without the sort a round-robin split needs.
     """
     if df.isStreaming:
         return df
@@ -43,4 +46,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
+    if keys:
+        return df.repartition(target, *keys)
     return df.repartition(target)
