@@ -13,7 +13,7 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     task and split into lines there; files are read in parallel. Empty lines
     stay empty strings. A final line break does not start another line.
     """
-    files = spark.read.option("wholetext", "true").text(paths)
+    files = spark.read.text(paths, wholetext=True)
     return (files.select(F.input_file_name().alias("file_name"),
                          F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line")))
@@ -22,10 +22,10 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming lines of files arriving in ``folder``; each new file is read once,
     and the query's checkpoint remembers which files were seen."""
-    reader = spark.readStream.option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.text(folder)
+    files = reader.text(folder, wholetext=True)
     return (files.select(F.input_file_name().alias("file_name"),
                          F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line")))
