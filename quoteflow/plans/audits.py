@@ -78,3 +78,52 @@ def commit_log_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names).
+
+PARTITION_SKEW_SQL = """
+WITH k AS (
+  SELECT kafka_partition, msg_key, count(*) AS n FROM coin_msgs GROUP BY kafka_partition, msg_key
+), p AS (
+  SELECT kafka_partition, sum(n) AS records,
+         coalesce(sum(n) FILTER (WHERE msg_key IS NULL), 0) AS null_key_records,
+         count(msg_key) AS distinct_keys
+  FROM k GROUP BY kafka_partition
+), t AS (
+  SELECT kafka_partition, msg_key AS top_key, n AS top_key_records,
+         row_number() OVER (PARTITION BY kafka_partition ORDER BY n DESC, msg_key) AS rk
+  FROM k WHERE msg_key IS NOT NULL
+)
+SELECT p.kafka_partition, p.records, p.null_key_records, p.distinct_keys, t.top_key,
+       coalesce(t.top_key_records, 0) AS top_key_records
+FROM p LEFT JOIN t ON p.kafka_partition = t.kafka_partition AND t.rk = 1
+"""
+
+COMMIT_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT job, kafka_partition, start_offset, end_offset FROM commit_log),
+c AS (
+  SELECT *, max(end_offset) OVER (PARTITION BY job, kafka_partition ORDER BY start_offset, end_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+  FROM r
+)
+SELECT job, kafka_partition, reach AS gap_start, start_offset AS gap_end, start_offset - reach AS gap_size
+FROM c WHERE reach IS NOT NULL AND start_offset > reach
+"""
+
+RESTART_BACKLOG_SQL = """
+WITH topic AS (
+  SELECT 'coin_ingest' AS job, kafka_partition, kafka_offset FROM coin_msgs
+  UNION ALL
+  SELECT 'floor_ingest' AS job, kafka_partition, kafka_offset FROM floor_msgs
+), log AS (
+  SELECT job, kafka_partition, max(end_offset) AS resume_offset, max(committed_at) AS last_commit
+  FROM commit_log GROUP BY job, kafka_partition
+)
+SELECT t.job, t.kafka_partition, any_value(l.resume_offset) AS resume_offset,
+       max(t.kafka_offset) AS last_offset,
+       count(DISTINCT t.kafka_offset) FILTER (WHERE l.resume_offset IS NULL OR t.kafka_offset >= l.resume_offset) AS pending,
+       any_value(l.last_commit) AS last_commit
+FROM topic t LEFT JOIN log l ON t.job = l.job AND t.kafka_partition = l.kafka_partition
+GROUP BY t.job, t.kafka_partition
+"""
