@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,10 +66,30 @@ def resume_feed(records: DataFrame, log: DataFrame, spec: FeedSpec, job: str) ->
     return rows, new_commits(todo, job, resume)
 
 
+def restart_ingest(spark: SparkSession, records: DataFrame, log: DataFrame, spec: FeedSpec, job: str,
+                   target: str, commits_dir: str) -> DataFrame:
+    """Resume a stopped ingest: load records not yet committed, append their
+    rows to ``target``, then record the new commits in ``commits_dir`` (read
+    together with ``log`` on the next run, so a rerun loads nothing).
+    Returns the rows appended in this run."""
+    try:
+        own = spark.read.parquet(commits_dir)
+        log = log.unionByName(own.select(*log.columns))
+    except Exception as missing:
+        if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
+            raise
+    rows, commits = resume_feed(records, log, spec, job)
+    run_id = uuid.uuid4().hex[:12]
+    rows.write.mode("overwrite").parquet(f"{target}/run={run_id}")
+    # Commits are recorded only after the rows are durably written.
+    commits.write.mode("append").parquet(commits_dir)
+    return spark.read.parquet(f"{target}/run={run_id}").select(*POSITION, *spec.columns)
+
+
 def _restart(spark: SparkSession, base_dir: str, feed: str, spec: FeedSpec) -> DataFrame:
-    rows, _ = resume_feed(topic_records(spark, base_dir, feed), read_table(spark, base_dir, "commit_log"),
-                          spec, f"{feed}_ingest")
-    return rows
+    work = new_work_dir(spark, f"{feed}_restart")
+    return restart_ingest(spark, topic_records(spark, base_dir, feed), read_table(spark, base_dir, "commit_log"),
+                          spec, f"{feed}_ingest", f"{work}/{spec.table}", f"{work}/commits")
 
 
 def coin_restart(spark: SparkSession, base_dir: str) -> DataFrame:
