@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.session import materialize
+
 _KEY, _T, _KIND, _FACT, _BUCKET = "_asof_key", "_asof_t", "_asof_kind", "_asof_fact", "_asof_bucket"
 
 
@@ -61,17 +63,19 @@ def asof_lookup(
         F.lit(None).cast(fact_type).alias(_FACT),
         probe_struct.alias("_probe"),
     )
-    both = fact_rows.unionByName(probe_rows).withColumn(_BUCKET, F.floor(F.col(_T) / F.lit(bucket_ms)))
+    # Written once to the shared checkpoint folder: the scan and the bucket
+    # summary both read it, so the inputs' upstream work runs once.
+    both = materialize(fact_rows.unionByName(probe_rows).withColumn(_BUCKET, F.floor(F.col(_T) / F.lit(bucket_ms))))
     # Facts sort before probes at the same time, so a fact at the probe time matches.
     w_row = (Window.partitionBy(_KEY, _BUCKET).orderBy(_T, _KIND)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     scanned = both.withColumn("_in_bucket", F.max(_FACT).over(w_row))
+    # The per-bucket summary is taken from the scan's output, already
+    # partitioned by (key, bucket), so the input is shuffled and read once.
     # max(struct) orders by time first, then rank: the latest fact wins.
-    summary = both.where(F.col(_KIND) == 0).groupBy(_KEY, _BUCKET).agg(F.max(_FACT).alias("_bucket_last"))
-    probe_buckets = both.where(F.col(_KIND) == 1).select(_KEY, _BUCKET).distinct()
+    summary = scanned.groupBy(_KEY, _BUCKET).agg(F.max("_in_bucket").alias("_bucket_last"))
     w_b = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = (summary.join(probe_buckets, [_KEY, _BUCKET], "full")
-             .select(_KEY, _BUCKET, F.max("_bucket_last").over(w_b).alias("_before")))
+    carry = summary.select(_KEY, _BUCKET, F.max("_bucket_last").over(w_b).alias("_before"))
     matched = (scanned.where(F.col(_KIND) == 1)
                .join(carry, [_KEY, _BUCKET], "left")
                .select("_probe", F.coalesce("_in_bucket", "_before").alias("_m")))

@@ -10,6 +10,7 @@ from quoteflow.functions import utc_date_of_millis
 from quoteflow.operators.asof import asof_lookup
 from quoteflow.operators.quotes import POSITION
 from quoteflow.operators.sequence import day_bucket, previous_in_order
+from quoteflow.session import materialize
 
 DAY_MS = 86_400_000
 
@@ -60,7 +61,8 @@ def collection_history(rows: DataFrame) -> DataFrame:
     change rows, a small table, are then numbered per slug.
     """
     attrs = ["nft_name", "nft_nativepaymentasset", "nft_hash_addr"]
-    base = rows.where(F.col("nft_slug").isNotNull() & F.col("ts").isNotNull())
+    base = (rows.where(F.col("nft_slug").isNotNull() & F.col("ts").isNotNull())
+            .select("nft_slug", "ts", *POSITION, *attrs))
     with_prev = previous_in_order(base, ["nft_slug"], ["ts", *POSITION], attrs, day_bucket(F.col("ts")))
     first = F.col("prev_ts").isNull()
     changed = F.lit(False)
@@ -155,6 +157,7 @@ def recompute_changes(rows: DataFrame, horizons: dict[str, int] | None = None) -
              .groupBy("nft_slug", "ts").agg(F.max(F.struct(*POSITION, "nft_floorprice", "nft_onedaychange",
                                                               "nft_sevendaychange", "nft_thirtydaychange")).alias("_s"))
              .select("nft_slug", "ts", "_s.*"))
+    snaps = materialize(snaps)
     facts = snaps.select("nft_slug", F.col("ts").alias("ref_ts"), F.col("nft_floorprice").alias("ref_floor"))
     out = snaps
     for name, ms in horizons.items():

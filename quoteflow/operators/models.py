@@ -15,7 +15,8 @@ MAD_TO_SIGMA = 1.4826   # MAD of a normal distribution times this is its standar
 
 def tick_returns(quotes: DataFrame) -> DataFrame:
     """Each usable quote with the log return from the token's previous quote."""
-    prev = previous_in_order(quotes, ["token_symbol"], ["ts", *POSITION], ["coin2usd"], day_bucket(F.col("ts")))
+    narrow = quotes.select("token_symbol", *POSITION, "ts", "coin2usd")
+    prev = previous_in_order(narrow, ["token_symbol"], ["ts", *POSITION], ["coin2usd"], day_bucket(F.col("ts")))
     return prev.withColumn("log_return", F.log(F.col("coin2usd") / F.col("prev_coin2usd")))
 
 
@@ -50,8 +51,8 @@ def score_ticks(returns: DataFrame, model: DataFrame, threshold: float = 8.0,
 def tick_anomalies(quotes: DataFrame, train_fraction: float = 0.5, threshold: float = 8.0) -> DataFrame:
     """Learn per-token normal ticks on the earliest ``train_fraction`` of the
     time span and score every quote; ``in_training`` marks the rows learned from."""
-    rets = tick_returns(quotes)
-    bounds = quotes.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    rets = tick_returns(quotes).select("token_symbol", *POSITION, "ts", "coin2usd", "log_return")
+    bounds = rets.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     split = lo if lo is None else lo + int((hi - lo) * train_fraction)
     train = rets.where(F.col("ts") <= F.lit(split))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions import utc_date_of_millis, utc_floor_millis
 from quoteflow.operators.sequence import day_bucket, previous_in_order
+from quoteflow.session import materialize
 
 POSITION = ("kafka_partition", "kafka_offset")
 MINUTE_MS = 60_000
@@ -125,7 +126,8 @@ def daily_volatility(bars: DataFrame) -> DataFrame:
 def price_jumps(quotes: DataFrame, factor: float = 1.5) -> DataFrame:
     """Consecutive quotes of a token whose USD price moves up or down by more
     than ``factor``. The previous quote comes from a per-(token, day) scan."""
-    with_prev = previous_in_order(quotes, ["token_symbol"], ["ts", *POSITION], ["coin2usd"], day_bucket(F.col("ts")))
+    narrow = quotes.select("token_symbol", *POSITION, "ts", "coin2usd")
+    with_prev = previous_in_order(narrow, ["token_symbol"], ["ts", *POSITION], ["coin2usd"], day_bucket(F.col("ts")))
     ratio = F.col("coin2usd") / F.col("prev_coin2usd")
     return (with_prev.where(F.col("prev_coin2usd").isNotNull()
                             & ((F.col("coin2usd") > F.col("prev_coin2usd") * factor)
@@ -177,7 +179,8 @@ def ewma(quotes: DataFrame, alpha: float = 0.1, bucket_ms: int = 86_400_000,
                 local[i], idx[i] = acc, j
             yield pdf.assign(_local=local, _j=idx)
 
-    local = ordered.mapInPandas(smooth, local_schema)
+    # Read twice below (summary and final join): materialise once.
+    local = materialize(ordered.mapInPandas(smooth, local_schema))
     summary = local.groupBy("token_symbol", "_bucket").agg(
         F.max(F.struct("_j", "_local")).alias("_end"),
         F.min(F.struct("ts", *POSITION, "coin2usd")).alias("_first"))

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.session import materialize
+
 
 def kth_smallest(
     df: DataFrame,
@@ -34,7 +36,9 @@ def kth_smallest(
     """
     margin = 4.0 / accuracy
     lo_q, hi_q = max(0.0, fraction - margin), min(1.0, fraction + margin)
-    vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
+    # Both passes read this narrow table, so it is computed once and kept in
+    # the shared checkpoint folder instead of being recomputed per pass.
+    vals = materialize(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v")))
     stats = vals.groupBy(*keys).agg(
         F.count("*").alias("n"),
         F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_br"),

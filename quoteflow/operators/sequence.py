@@ -17,9 +17,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.session import materialize
+
 BUCKET = "_bucket"
 
 
+def _keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows with non-null keys and bucket, written once to the shared
+    checkpoint folder: the row scan and the bucket summary both read it, so
+    whatever produced ``df`` (typically a JSON decode) runs once. Pass only
+    the columns the scan needs."""
+    cond = F.col(BUCKET).isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return materialize(df.where(cond))
+
+
 def previous_in_order(
     df: DataFrame,
     keys: Sequence[str],
@@ -33,13 +46,17 @@ def previous_in_order(
 
     ``bucket`` must be non-decreasing in ``order`` (e.g. the time floored to a
     day when ``order`` starts with the time). The first row of a key gets nulls.
+    Keys and bucket must be non-null; rows where they are null are left out.
     """
     cols = [*order, *carry]
-    staged = df.withColumn(BUCKET, bucket)
+    staged = _keyed(df.withColumn(BUCKET, bucket), keys)
     w_row = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     rec = F.struct(*[F.col(c) for c in cols])
     with_prev = staged.withColumn("_prev_in", F.lag(rec).over(w_row))
-    summary = staged.groupBy(*keys, BUCKET).agg(F.max(rec).alias("_last"))
+    # The summary aggregates the window's output (it reads ``_prev_in``), which
+    # is already partitioned by (keys, bucket): no extra shuffle of the rows.
+    tagged = F.struct(rec.alias("r"), F.col("_prev_in").isNull().alias("_first"))
+    summary = with_prev.groupBy(*keys, BUCKET).agg(F.max(tagged).getField("r").alias("_last"))
     w_bucket = Window.partitionBy(*keys).orderBy(BUCKET)
     carry_in = summary.select(*keys, BUCKET, F.lag("_last").over(w_bucket).alias("_prev_bucket"))
     joined = with_prev.join(carry_in, [*keys, BUCKET], "left")
@@ -60,12 +77,15 @@ def running_max_before(
 ) -> DataFrame:
     """Add ``alias``: the largest ``value`` among rows strictly before this one
     in ``order`` within ``keys`` (null for the first row). Rows must be unique
-    in (keys, order), and ``bucket`` non-decreasing in ``order``.
+    in (keys, order), and ``bucket`` non-decreasing in ``order``. Keys and
+    bucket must be non-null; rows where they are null are left out.
     """
-    staged = df.withColumn(BUCKET, bucket)
+    staged = _keyed(df.withColumn(BUCKET, bucket), keys)
     w_row = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     with_run = staged.withColumn("_max_in", F.max(value).over(w_row))
-    summary = staged.groupBy(*keys, BUCKET).agg(F.max(value).alias("_bucket_max"))
+    # Bucket maximum from the window's output (see ``previous_in_order``).
+    summary = with_run.groupBy(*keys, BUCKET).agg(
+        F.max(F.greatest(F.col("_max_in"), F.col(value))).alias("_bucket_max"))
     w_bucket = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry_in = summary.select(*keys, BUCKET, F.max("_bucket_max").over(w_bucket).alias("_max_before"))
     joined = with_run.join(carry_in, [*keys, BUCKET], "left")

@@ -49,3 +49,14 @@ def spread(df: DataFrame, keys: Sequence[str] = (), min_partitions: int | None =
     if keys:
         return df.repartition(target, *keys)
     return df.repartition(target)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    For a narrow intermediate that later steps read several times: it is
+    computed once (the upstream JSON decode is not repeated), and a lost
+    executor costs a re-read, not a recomputation from the raw feed.
+    """
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
