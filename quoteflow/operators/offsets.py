@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,13 +14,35 @@ def resume_offsets(commit_log: DataFrame, job: str) -> DataFrame:
             .agg(F.max("end_offset").alias("resume_offset"), F.max("committed_at").alias("last_commit")))
 
 
+def resume_points(resume: DataFrame) -> dict[int, int]:
+    """The resume table as {partition: offset}. It has one row per topic
+    partition (metadata, not data), so it is read to the driver."""
+    return {r["kafka_partition"]: r["resume_offset"] for r in resume.select("kafka_partition", "resume_offset").collect()}
+
+
+def resume_predicate(points: dict[int, int]) -> Column:
+    """True for records at or above their partition's resume offset; partitions
+    absent from the log are read whole. As a plain column predicate it reaches
+    the Parquet scan, where row-group offset statistics skip committed ranges."""
+    if not points:
+        return F.lit(True)
+    part, off = F.col("kafka_partition"), F.col("kafka_offset")
+    cond = ~part.isin(*points.keys())
+    for p, o in sorted(points.items()):
+        cond = cond | ((part == F.lit(p)) & (off >= F.lit(o)))
+    return cond
+
+
+def kafka_starting_offsets(topic: str, points: dict[int, int]) -> str:
+    """The same resume points as a Kafka ``startingOffsets`` option value."""
+    import json
+    return json.dumps({topic: {str(p): int(o) for p, o in points.items()}})
+
+
 def uncommitted(records: DataFrame, resume: DataFrame) -> DataFrame:
     """Records at or above their partition's resume offset; a partition absent
-    from the log is read from its start. The resume table has one row per
-    partition; adaptive execution broadcasts it when it measures small."""
-    joined = records.join(resume.select("kafka_partition", "resume_offset"), ["kafka_partition"], "left")
-    return joined.where(F.col("resume_offset").isNull() | (F.col("kafka_offset") >= F.col("resume_offset"))).drop(
-        "resume_offset")
+    from the log is read from its start."""
+    return records.where(resume_predicate(resume_points(resume)))
 
 
 def new_commits(loaded_records: DataFrame, job: str, resume: DataFrame) -> DataFrame:

@@ -11,8 +11,8 @@ from quoteflow.feeds import COIN, FLOOR, FeedSpec
 from quoteflow.operators.ingest import accepted_rows, decode_feed
 from quoteflow.operators.offsets import new_commits, resume_offsets, uncommitted
 from quoteflow.operators.quotes import POSITION
-from quoteflow.plans.common import coin_accepted, topic_records
-from quoteflow.session import new_work_dir
+from quoteflow.plans.common import TOPIC_TABLES, coin_accepted, topic_records
+from quoteflow.session import new_work_dir, spread
 from quoteflow.sinks.files import VersionedTable
 from quoteflow.sources.tables import read_table
 
@@ -61,7 +61,7 @@ def resume_feed(records: DataFrame, log: DataFrame, spec: FeedSpec, job: str) ->
     """Rows the restarted ingest loads (records at or above each partition's
     resume offset) and the commit-log rows that record them."""
     resume = resume_offsets(log, job)
-    todo = uncommitted(records, resume)
+    todo = spread(uncommitted(records, resume), POSITION)
     rows = accepted_rows(decode_feed(todo, spec), spec, POSITION)
     return rows, new_commits(todo, job, resume)
 
@@ -79,16 +79,20 @@ def restart_ingest(spark: SparkSession, records: DataFrame, log: DataFrame, spec
         if "PATH_NOT_FOUND" not in str(missing) and "does not exist" not in str(missing):
             raise
     rows, commits = resume_feed(records, log, spec, job)
+    rows = rows.persist()
     run_id = uuid.uuid4().hex[:12]
     rows.write.mode("overwrite").parquet(f"{target}/run={run_id}")
     # Commits are recorded only after the rows are durably written.
     commits.write.mode("append").parquet(commits_dir)
+    rows.unpersist()
     return spark.read.parquet(f"{target}/run={run_id}").select(*POSITION, *spec.columns)
 
 
 def _restart(spark: SparkSession, base_dir: str, feed: str, spec: FeedSpec) -> DataFrame:
     work = new_work_dir(spark, f"{feed}_restart")
-    return restart_ingest(spark, topic_records(spark, base_dir, feed), read_table(spark, base_dir, "commit_log"),
+    # The raw table, not a spread copy: the resume filter must reach the scan.
+    records = read_table(spark, base_dir, TOPIC_TABLES[feed])
+    return restart_ingest(spark, records, read_table(spark, base_dir, "commit_log"),
                           spec, f"{feed}_ingest", f"{work}/{spec.table}", f"{work}/commits")
 
 

@@ -19,7 +19,11 @@ TABLES = {"coin": "coin_msgs", "floor": "floor_msgs"}
 
 
 def _records(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
-    return landed_topic_stream(spark, base_dir, TABLES[feed])
+    """The landed topic as a stream. A landed file arrives as one split, so
+    each micro-batch is hash-spread on source position before the decode (a
+    live Kafka source is spread with its ``minPartitions`` option instead)."""
+    stream = landed_topic_stream(spark, base_dir, TABLES[feed])
+    return stream.repartition(spark.sparkContext.defaultParallelism, *POSITION)
 
 
 def _read_folder(spark: SparkSession, root: str, columns) -> DataFrame:
