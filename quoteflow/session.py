@@ -51,12 +51,15 @@ def spread(df: DataFrame, keys: Sequence[str] = (), min_partitions: int | None =
     return df.repartition(target)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
     For a narrow intermediate that later steps read several times: it is
-    computed once (the upstream JSON decode is not repeated), and a lost
-    executor costs a re-read, not a recomputation from the raw feed.
+    computed once, in one job (the upstream JSON decode is not repeated), the
+    lineage is cut, and a lost executor costs a re-read, not a recomputation
+    from the raw feed. Parquet keeps the copy columnar and compressed.
     """
-    scratch_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
