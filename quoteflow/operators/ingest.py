@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from quoteflow.feeds import FeedSpec
 from quoteflow.functions import (
-    CORRUPT_FIELD,
     decode_object,
     json_object_ok,
     leading_date,
@@ -123,4 +122,4 @@ def raise_on_reject(decoded: DataFrame, label: Column | None = None) -> DataFram
     return decoded.where(F.when(reason.isNull(), F.lit(True)).otherwise(F.raise_error(message)))
 
 
-__all__ = ["decode_feed", "accepted_rows", "rejected_rows", "raise_on_reject", "reject_reason", "CORRUPT_FIELD"]
+__all__ = ["decode_feed", "accepted_rows", "rejected_rows", "raise_on_reject", "reject_reason"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteflow.feeds import COIN, FLOOR
 from quoteflow.operators import audits as A
