@@ -164,7 +164,9 @@ def recompute_changes(rows: DataFrame, horizons: dict[str, int] | None = None) -
         probes = out.withColumn("_probe_ts", F.col("ts") - F.lit(ms))
         m = asof_lookup(probes, "nft_slug", "_probe_ts", facts, "nft_slug", "ref_ts", [], ["ref_floor"],
                         alias="_r", bucket_ms=ms)
-        out = m.withColumn(f"recomputed_{name}", F.col("nft_floorprice") / F.col("_r.ref_floor") - 1).drop("_r", "_probe_ts")
+        # A reference floor of 0 gives null, not a division error.
+        change = F.try_divide(F.col("nft_floorprice"), F.col("_r.ref_floor")) - 1
+        out = m.withColumn(f"recomputed_{name}", change).drop("_r", "_probe_ts")
     cols = ["nft_slug", "ts", *POSITION, "nft_floorprice"]
     for name in horizons:
         cols += [F.col(f"nft_{name}").alias(f"supplied_{name}"), f"recomputed_{name}",

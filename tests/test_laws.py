@@ -85,3 +85,19 @@ def test_schema_drift_brute(spark, odd_dir):
         rows += [(feed, day, k, n, k.lower() in lower) for (day, k), n in counts.items()]
     exp = pd.DataFrame(rows, columns=["feed", "day", "key_name", "messages", "case_variant"])
     assert_same_rows(audits.schema_drift_keys(spark, odd_dir), exp)
+
+
+def test_results_ignore_session_time_zone(spark, sf001):
+    def rows(df):
+        return sorted(map(tuple, df.select(*[F.unix_millis(F.col(c)).alias(c) if t == "timestamp"
+                                             else F.col(c).cast("string").alias(c) for c, t in df.dtypes]).collect()),
+                      key=repr)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    jobs = [analytics.coin_ohlc_minute, analytics.arrival_delay_quantiles, audits.time_text_anomalies,
+            analytics.hourly_token_coverage]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = [rows(j(spark, sf001)) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == [rows(j(spark, sf001)) for j in jobs]
