@@ -13,7 +13,7 @@ from quoteflow.operators.offsets import new_commits, resume_offsets, uncommitted
 from quoteflow.operators.quotes import POSITION
 from quoteflow.plans.common import TOPIC_TABLES, coin_accepted, topic_records
 from quoteflow.session import new_work_dir, spread
-from quoteflow.sinks.files import VersionedTable
+from quoteflow.sinks.files import BlockedUpsertTable
 from quoteflow.sources.tables import read_table
 
 
@@ -31,8 +31,9 @@ def coin_retry_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merge_batches(spark: SparkSession, rows: DataFrame, root: str, batches: int = 2, passes: int = 2) -> DataFrame:
     """Merge ``rows`` into a target keyed by (partition, offset), in ``batches``
-    arrival-time slices, ``passes`` times over; returns the final target."""
-    table = VersionedTable(spark, root)
+    arrival-time slices, ``passes`` times over; returns the final target.
+    Each merge rewrites only the offset blocks its batch touches."""
+    table = BlockedUpsertTable(spark, root)
     bounds = rows.agg(F.min("kafka_time").alias("lo"), F.max("kafka_time").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     for _ in range(passes):
@@ -44,7 +45,7 @@ def merge_batches(spark: SparkSession, rows: DataFrame, root: str, batches: int
             cond = F.col("kafka_time") >= F.lit(start)
             if i < batches - 1:
                 cond = cond & (F.col("kafka_time") < F.lit(lo + width * (i + 1)))
-            table.merge(rows.where(cond).drop("kafka_time"), list(POSITION))
+            table.merge(rows.where(cond).drop("kafka_time"))
     out = table.current()
     if out is None:
         return rows.drop("kafka_time").limit(0)

@@ -82,3 +82,45 @@ class VersionedTable:
         merged.write.mode("overwrite").parquet(f"{self.root}/v{nxt}")
         self.version = nxt
         return self.current()
+
+
+class BlockedUpsertTable:
+    """A Parquet table keyed by source position, stored in folders of
+    (topic partition, offset block). A merge reads only the blocks the batch
+    touches, writes their merged content to a staging folder, and replaces
+    just those block folders (dynamic partition overwrite); the rest of the
+    table is neither read nor rewritten, so a merge costs the size of the
+    batch's blocks, not of the table."""
+
+    def __init__(self, spark: SparkSession, root: str, block_size: int = 100_000,
+                 keys: Sequence[str] = ("kafka_partition", "kafka_offset")):
+        self.spark, self.root, self.block_size, self.keys = spark, root.rstrip("/"), block_size, list(keys)
+        self.columns: list[str] | None = None
+        self.written = False
+
+    def _blocked(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("_block", F.floor(F.col(self.keys[1]) / F.lit(self.block_size)).cast("long"))
+
+    def current(self) -> DataFrame | None:
+        if not self.written:
+            return None
+        return self.spark.read.parquet(self.root).select(*self.columns)
+
+    def merge(self, batch: DataFrame) -> DataFrame:
+        from quoteflow.session import materialize
+        self.columns = self.columns or batch.columns
+        fresh = self._blocked(batch.select(*self.columns).dropDuplicates(self.keys))
+        touched = [(r[0], r[1]) for r in fresh.select(self.keys[0], "_block").distinct().collect()]
+        if not touched:
+            return self.current()
+        existing = None
+        if self.written:
+            cond = F.lit(False)
+            for p, b in touched:
+                cond = cond | ((F.col(self.keys[0]) == F.lit(p)) & (F.col("_block") == F.lit(b)))
+            existing = self.spark.read.parquet(self.root).where(cond).select(*self.columns, "_block")
+        merged = materialize(upsert(existing, fresh, self.keys), "merge-staging")
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(self.keys[0], "_block").parquet(self.root))
+        self.written = True
+        return self.current()

@@ -101,3 +101,15 @@ def test_results_ignore_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == [rows(j(spark, sf001)) for j in jobs]
+
+
+def test_blocked_upsert_replaces_inserts_and_keeps_untouched(spark):
+    from quoteflow.sinks.files import BlockedUpsertTable
+    table = BlockedUpsertTable(spark, new_work_dir(spark, "t_blocked"), block_size=10)
+    schema = "kafka_partition int, kafka_offset long, v string"
+    table.merge(spark.createDataFrame([(0, 1, "a"), (0, 15, "b"), (1, 3, "c")], schema))
+    table.merge(spark.createDataFrame([(0, 15, "B"), (0, 27, "d"), (0, 27, "d")], schema))
+    got = sorted(tuple(r) for r in table.current().collect())
+    assert got == [(0, 1, "a"), (0, 15, "B"), (0, 27, "d"), (1, 3, "c")]
+    table.merge(spark.createDataFrame([(0, 15, "B"), (0, 27, "d")], schema))
+    assert sorted(tuple(r) for r in table.current().collect()) == got
