@@ -62,28 +62,6 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> D
     return kept.unionByName(batch)
 
 
-class VersionedTable:
-    """A Parquet table kept as numbered versions under one folder; a merge
-    reads the current version and writes the next, so a job never overwrites
-    the files it is reading, and an interrupted merge leaves the last complete
-    version in place."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root, self.version = spark, root.rstrip("/"), 0
-
-    def current(self) -> DataFrame | None:
-        if self.version == 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v{self.version}")
-
-    def merge(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        merged = upsert(self.current(), batch, keys)
-        nxt = self.version + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/v{nxt}")
-        self.version = nxt
-        return self.current()
-
-
 class BlockedUpsertTable:
     """A Parquet table keyed by source position, stored in folders of
     (topic partition, offset block). A merge reads only the blocks the batch
