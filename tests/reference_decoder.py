@@ -8,7 +8,6 @@ column-expression implementation against it record by record.
 
 from __future__ import annotations
 
-import calendar
 import math
 import re
 
@@ -170,6 +169,16 @@ def _num_state(v):
     return "bad", None
 
 
+def days_from_civil(y, m, d):
+    """Days since 1970-01-01 of a proleptic Gregorian date, for any year."""
+    y -= m <= 2
+    era = (y if y >= 0 else y - 399) // 400
+    yoe = y - era * 400
+    doy = (153 * (m + (-3 if m > 2 else 9)) + 2) // 5 + d - 1
+    doe = yoe * 365 + yoe // 4 - yoe // 100 + doy
+    return era * 146097 + doe - 719468
+
+
 def wall_millis(text):
     m = TIME.match(text)
     if not m:
@@ -178,7 +187,7 @@ def wall_millis(text):
     # Roll months over first, then days and time of day, like a lenient calendar.
     y += (mo - 1) // 12
     mo = (mo - 1) % 12 + 1
-    days = calendar.timegm((y, mo, 1, 0, 0, 0)) // 86400 + d - 1
+    days = days_from_civil(y, mo, 1) + d - 1
     return (days * 86400 + h * 3600 + mi * 60 + s) * 1000
 
 
