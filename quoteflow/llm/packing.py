@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -15,16 +16,23 @@ from tokenizers import Tokenizer
 from quoteflow.llm.tables import Workspace, read_documents
 
 
+# Byte-level tokenizers write a byte as the character of its number if that is printable, else as the next one from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARS = {b: b for b in PRINTABLE} | {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
+
+
 class WordCache:
     """Token ids of whole texts, encoding each distinct white-space-free chunk once.
 
-    Only for tokenizers that never join text across white space and that lower
-    the case, so that chunks can be encoded alone. The cache is emptied when it
-    holds ``limit`` chunks.
+    Only for byte-level tokenizers that never join text across white space,
+    lower the case and split letters from punctuation, so that chunks can be
+    encoded alone and plain words go straight to the merging model. The cache
+    is emptied when it holds ``limit`` chunks.
     """
 
-    def __init__(self, path: str, limit: int = 400_000) -> None:
+    def __init__(self, path: str, limit: int = 500_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.limit = limit
         self.clear()
 
@@ -33,9 +41,23 @@ class WordCache:
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
-
-    def learn(self, chunks: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([c.decode() for c in chunks], add_special_tokens=False)]
+        self.marks: dict[bytes, list[int]] = {b"": []}
+
+    def encode_chunk(self, chunk: bytes) -> list[int]:
+        word = chunk.rstrip(b".,")
+        plain = word.decode()
+        if not plain.isascii():
+            plain = normalize("NFC", plain).lower()
+        if not plain.isalpha() or max(plain) > "\u024f":
+            return self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
+        mark = chunk[len(word) :]
+        if mark not in self.marks:
+            self.marks[mark] = self.tokenizer.encode(mark.decode(), add_special_tokens=False).ids
+        written = plain if plain.isascii() else plain.encode().decode("latin-1").translate(BYTE_CHARS)
+        return [token.id for token in self.model.tokenize(written)] + self.marks[mark]
+
+    def learn(self, chunks: set[bytes]) -> None:
+        found = [self.encode_chunk(c) for c in chunks]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.rows.update(zip(chunks, range(len(self.rows), len(self.rows) + len(chunks)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
@@ -50,7 +72,7 @@ class WordCache:
         # A special token's text is matched as written, so its case stays.
         split = [(r if b"<|" in r else r.lower()).split() for r in raw]
         if new := {c for chunks in split for c in chunks if c not in self.rows}:
-            self.learn(list(new))
+            self.learn(new)
         for chunks in split:
             rows = np.fromiter(map(self.rows.__getitem__, chunks), np.int64, len(chunks))
             sizes = self.sizes[rows]
