@@ -47,10 +47,18 @@ def connected_components(ws: Workspace, links: DataFrame, name: str = "component
     return links.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(roots)
 
 
-def link_buckets(
-    ws: Workspace, members: DataFrame, verify: Callable[[DataFrame], DataFrame], pivots: int = 8
-) -> DataFrame:
-    """(node, component) for the nodes that ``verify`` links inside buckets of ``members`` (bucket, node).
+def shared_buckets(ws: Workspace, members: DataFrame) -> DataFrame:
+    """The saved (bucket, node) rows of the buckets that hold two nodes or more.
+
+    The rows are dealt by bucket once, for counting and for choosing.
+    """
+    dealt = members.repartition("bucket")
+    sizes = dealt.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
+    return ws.save(dealt.join(sizes.select("bucket"), "bucket").distinct(), "shared")
+
+
+def link_buckets(ws: Workspace, shared: DataFrame, verify: Callable[[DataFrame], DataFrame], pivots: int = 8) -> DataFrame:
+    """(node, component) for the nodes that ``verify`` links inside ``shared_buckets``.
 
     ``verify`` takes candidate pairs (a, b) and keeps the true links. First
     every node of a bucket is compared with its ``pivots`` smallest nodes, at a
@@ -59,8 +67,6 @@ def link_buckets(
     are compared, so no link between components is lost, while the pairs
     inside a joined group are never listed.
     """
-    sizes = members.groupBy("bucket").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    shared = ws.save(members.join(sizes.select("bucket"), "bucket").distinct(), "shared")
     rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
     chosen = shared.withColumn("rank", rank).where(F.col("rank") <= pivots).select("bucket", F.col("node").alias("a"))
     stars = shared.withColumnRenamed("node", "b").join(chosen, "bucket").where("a < b").select("a", "b").distinct()

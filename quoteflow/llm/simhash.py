@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.components import link_buckets
+from quoteflow.llm.components import link_buckets, shared_buckets
 from quoteflow.llm.tables import Workspace, read_documents
 
 LANES = np.uint64(0x0101010101010101)
@@ -89,7 +89,7 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Data
     keys = [F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(m).alias("bits")) for i, m in enumerate(covering_masks(distance))]
     members = distinct.select(F.explode(F.array(*keys)).alias("bucket"), F.col("fingerprint").alias("node"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    linked = link_buckets(ws, members, lambda pairs: pairs.where(near))
+    linked = link_buckets(ws, shared_buckets(ws, members), lambda pairs: pairs.where(near))
     parts = distinct.join(linked, distinct["fingerprint"] == linked["node"], "left")
     parts = parts.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("part"))
     parts = ws.save(parts, "parts")
