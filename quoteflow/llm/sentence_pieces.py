@@ -34,9 +34,13 @@ class PieceTransducer:
         self.byte_ids = {b: i for i, b in self.bytes.items()}
         plain = [i for i in range(size) if i not in self.bytes and not model.is_control(i) and not model.is_unknown(i)]
         self.pieces = {model.id_to_piece(i): i for i in plain}
-        self.texts = {i: p for p, i in self.pieces.items()}
+        self.raw = [p.replace(SPACE, " ").encode() for p in map(model.id_to_piece, range(size))]
+        for i, b in self.bytes.items():
+            self.raw[i] = bytes([b])
         self.score = {p: model.get_score(i) for p, i in self.pieces.items()}
         self.longest = max(map(len, self.pieces))
+        # Characters that meet inside some piece; no path crosses between two others.
+        self.joined = {p[i : i + 2] for p in self.pieces for i in range(len(p) - 1)}
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("a piece goes on after a space, so words can't be encoded apart")
         # The step at which merging makes a piece; single characters are there from the start.
@@ -80,6 +84,8 @@ class PieceTransducer:
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
         """Ids on the shortest path through one normalised word."""
+        if len(word) > 1 and word[-2:] not in self.joined:
+            return self.encode_word(word[:-1]) + self.encode_word(word[-1])
         order, stays, halves = self.order, self.stays, self.halves
         last = [""]  # the piece that ends the path to each character
         for end in range(1, len(word) + 1):
@@ -114,8 +120,7 @@ class PieceTransducer:
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``encode`` turned into ``ids``."""
-        raw = b"".join(bytes([self.bytes[i]]) if i in self.bytes else self.texts[i].encode() for i in ids)
-        return raw.decode(errors="replace").replace(SPACE, " ").removeprefix(" ")
+        return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
 MODELS: dict[str, PieceTransducer] = {}
