@@ -83,7 +83,7 @@ def main(argv=None) -> None:
         if args.output:
             rows.write.mode("overwrite").parquet(args.output)
         else:
-            print_rows(rows, 1_000)
+            print_rows(rows)
         return
     q = start_ingest(spark, args.cmd.split("-")[0], args.bootstrap_servers, args.checkpoint_root, args.topic,
                      args.group_id, args.zone, args.jdbc_url, args.jdbc_driver, args.jdbc_user, args.target_dir)

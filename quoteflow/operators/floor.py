@@ -102,7 +102,7 @@ def measure_violations(rows: DataFrame) -> DataFrame:
         negative = negative | (_valid(v(c)) & (v(c) < 0))
     fractional = F.lit(False)
     for c in [owners, supply]:
-        fractional = fractional | (_valid(c) & (F.abs(c) < F.lit(float("inf"))) & (c != F.floor(c)))
+        fractional = fractional | (_valid(c) & (F.abs(c) < F.lit(float("inf"))) & (c % 1 != 0))
     rules = F.array(
         F.when(order_broken, F.lit("volume_order")),
         F.when(over, F.lit("owners_over_supply")),

@@ -74,31 +74,35 @@ class BlockedUpsertTable:
                  keys: Sequence[str] = ("kafka_partition", "kafka_offset")):
         self.spark, self.root, self.block_size, self.keys = spark, root.rstrip("/"), block_size, list(keys)
         self.columns: list[str] | None = None
-        self.written = False
 
     def _blocked(self, df: DataFrame) -> DataFrame:
         return df.withColumn("_block", F.floor(F.col(self.keys[1]) / F.lit(self.block_size)).cast("long"))
 
+    def exists(self) -> bool:
+        """Whether the folder already holds the table, from this run or an earlier one."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
     def current(self) -> DataFrame | None:
-        if not self.written:
+        if not self.exists():
             return None
-        return self.spark.read.parquet(self.root).select(*self.columns)
+        table = self.spark.read.parquet(self.root)
+        return table.select(*(self.columns or [c for c in table.columns if c != "_block"]))
 
     def merge(self, batch: DataFrame) -> DataFrame:
         from quoteflow.session import materialize
         self.columns = self.columns or batch.columns
         fresh = self._blocked(batch.select(*self.columns).dropDuplicates(self.keys))
-        touched = [(r[0], r[1]) for r in fresh.select(self.keys[0], "_block").distinct().collect()]
-        if not touched:
+        fresh = materialize(fresh, "merge-batch")
+        if fresh.isEmpty():
             return self.current()
         existing = None
-        if self.written:
-            cond = F.lit(False)
-            for p, b in touched:
-                cond = cond | ((F.col(self.keys[0]) == F.lit(p)) & (F.col("_block") == F.lit(b)))
-            existing = self.spark.read.parquet(self.root).where(cond).select(*self.columns, "_block")
+        if self.exists():
+            touched = fresh.select(self.keys[0], "_block").distinct()
+            existing = (self.spark.read.parquet(self.root)
+                        .join(touched, [self.keys[0], "_block"], "left_semi").select(*self.columns, "_block"))
         merged = materialize(upsert(existing, fresh, self.keys), "merge-staging")
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A block holds a bounded range of offsets; one task writes it, as one file.
+        (merged.repartition(self.keys[0], "_block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(self.keys[0], "_block").parquet(self.root))
-        self.written = True
         return self.current()

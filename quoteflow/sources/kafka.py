@@ -15,7 +15,8 @@ FETCH_LIMIT_BYTES = 524_288_000
 
 
 def kafka_source_options(bootstrap_servers: str, topic: str, group_id: str,
-                         start: str = "latest", min_partitions: int | None = None) -> dict[str, str]:
+                         start: str = "latest", min_partitions: int | None = None,
+                         max_offsets_per_trigger: int = 20_000_000) -> dict[str, str]:
     if start not in ("earliest", "latest"):
         raise ValueError("start must be 'earliest' or 'latest'")
     opts = {
@@ -26,6 +27,8 @@ def kafka_source_options(bootstrap_servers: str, topic: str, group_id: str,
         "kafka.fetch.max.bytes": str(FETCH_LIMIT_BYTES),
         "kafka.max.partition.fetch.bytes": str(FETCH_LIMIT_BYTES),
     }
+    # A backlog after an outage is taken in bounded micro-batches.
+    opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if min_partitions:
         opts["minPartitions"] = str(min_partitions)
     return opts

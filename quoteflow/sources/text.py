@@ -15,7 +15,7 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """
     files = spark.read.text(paths, wholetext=True)
     return (files.select(F.input_file_name().alias("file_name"),
-                         F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)))
+                         F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line")))
 
 
@@ -27,5 +27,5 @@ def read_text_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.text(folder, wholetext=True)
     return (files.select(F.input_file_name().alias("file_name"),
-                         F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n", -1)))
+                         F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1)))
             .select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), F.col("col").alias("line")))

@@ -12,17 +12,23 @@ BATCH_COL = "_batch_id"
 
 
 def landed_topic_stream(spark: SparkSession, folder: str, table: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed topic table (``<table>.parquet`` files in ``folder``) as a stream.
-
-    New files matching the name are picked up by later triggers; the
-    checkpoint remembers files already read.
+                        max_files_per_trigger: int | None = None,
+                        max_bytes_per_trigger: int = 8 * 2**30) -> DataFrame:
+    """A landed topic table, ``<table>.parquet`` in ``folder``, as a stream.
+
+    The table is one file or a folder of part files; parts that land later are
+    picked up by later triggers, and the checkpoint remembers those already
+    read. A backlog is taken in micro-batches of about ``max_bytes_per_trigger``,
+    or of ``max_files_per_trigger`` files where that is given.
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
+    # A stream takes a plain path for a folder; a pattern may match a single file as well.
+    return reader.parquet(path.removesuffix("t") + "[t]")
 
 
 def run_until_caught_up(writer, checkpoint: str, trigger_available_now: bool = True) -> StreamingQuery:

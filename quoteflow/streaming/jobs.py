@@ -49,26 +49,23 @@ def bounded_watermark_writer(records: DataFrame, target: str, delay: str = "1 mi
     return decoded.writeStream.foreachBatch(write)
 
 
-def dedup_writer(records: DataFrame, target: str, horizon: str = "1 day"):
-    """Accepted coin rows, each (partition, offset) emitted once. Seen keys are
-    kept in checkpointed state until arrival time passes them by ``horizon``;
-    a redelivered copy has the same arrival time as the original, so it is
-    recognised whenever it comes."""
+def dedup_writer(records: DataFrame, target: str):
+    """Accepted coin rows, each (partition, offset) emitted once. Every key seen
+    stays in checkpointed state, so a copy is recognised and a late record
+    kept whenever it comes; use the RocksDB state store for long runs."""
     decoded = decode_feed(records, COIN)
     acc = (decoded.where(F.col("reject_reason").isNull())
-           .withWatermark("kafka_time", horizon)
-           .dropDuplicatesWithinWatermark(list(POSITION))
+           .dropDuplicates(list(POSITION))
            .select(*POSITION, *COIN.columns))
     write = batch_folder_writer({"target": lambda b: b}, {"target": target})
     return acc.writeStream.foreachBatch(write)
 
 
-def _usable_stream(records: DataFrame, horizon: str) -> DataFrame:
+def _usable_stream(records: DataFrame) -> DataFrame:
     decoded = decode_feed(records, COIN)
     return (decoded.where(F.col("reject_reason").isNull() & F.col("token_symbol").isNotNull()
                           & finite_positive(F.col("coin2usd")))
-            .withWatermark("kafka_time", horizon)
-            .dropDuplicatesWithinWatermark(list(POSITION)))
+            .dropDuplicates(list(POSITION)))
 
 
 def _bar_aggs():
@@ -77,11 +74,11 @@ def _bar_aggs():
             F.max(rec).alias("_c"), F.count("*").alias("ticks")]
 
 
-def minute_bars_writer(records: DataFrame, target: str, horizon: str = "1 day"):
+def minute_bars_writer(records: DataFrame, target: str):
     """Minute bars kept as aggregation state and emitted whenever a quote
     updates them (update mode), however late; the sink keeps the newest row
     per (token, minute)."""
-    quotes = _usable_stream(records, horizon).withColumn("minute", utc_floor_millis(F.col("ts"), 60_000))
+    quotes = _usable_stream(records).withColumn("minute", utc_floor_millis(F.col("ts"), 60_000))
     bars = (quotes.groupBy("token_symbol", "minute").agg(*_bar_aggs())
             .select("token_symbol", "minute", F.col("_o.coin2usd").alias("open"), "high", "low",
                     F.col("_c.coin2usd").alias("close"), "ticks"))
