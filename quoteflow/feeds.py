@@ -27,8 +27,8 @@ class FeedSpec:
 
     @property
     def columns(self) -> list[str]:
-        """Output columns in record order: the input keys, then ts and date."""
-        return [*self.fields, "ts", "date"]
+        """Output columns in record order: the input keys, then ts and date, without the transient ones."""
+        return [c for c in (*self.fields, "ts", "date") if c not in self.transient]
 
     @property
     def strings(self) -> tuple[str, ...]:

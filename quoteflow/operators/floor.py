@@ -74,16 +74,18 @@ def collection_history(rows: DataFrame) -> DataFrame:
                           F.col("ts").alias("valid_from"), F.lead("ts").over(w).alias("valid_to")))
 
 
-def merge_history(history: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """Merge later snapshots into a history table: versions are recomputed from the
-    existing version starts plus the new rows, so a version is extended, closed
-    or added but never duplicated, and re-merging the same rows changes nothing."""
-    attrs = ["nft_name", "nft_nativepaymentasset", "nft_hash_addr"]
-    old_starts = history.select("nft_slug", F.col("valid_from").alias("ts"),
-                                F.lit(-1).cast("int").alias("kafka_partition"),
-                                (F.col("version") * -1).cast("long").alias("kafka_offset"), *attrs)
-    new_rows = batch_rows.select("nft_slug", "ts", *POSITION, *attrs)
-    return collection_history(old_starts.unionByName(new_rows))
+def merge_history(history: DataFrame, landed: DataFrame, batch: DataFrame) -> DataFrame:
+    """``history`` after ``batch`` has arrived; ``landed`` holds the snapshots merged before.
+
+    A late snapshot can split a version that is stored as one row, so the
+    history of every collection in the batch is derived again from its own
+    snapshots. Other collections keep their rows. Batches may come in any order
+    and more than once."""
+    touched = batch.select("nft_slug").distinct()
+    columns = ["nft_slug", "ts", *POSITION, "nft_name", "nft_nativepaymentasset", "nft_hash_addr"]
+    known = landed.select(*columns).join(touched, "nft_slug", "left_semi")
+    fresh = collection_history(known.unionByName(batch.select(*columns)))
+    return history.join(touched, "nft_slug", "left_anti").unionByName(fresh)
 
 
 def measure_violations(rows: DataFrame) -> DataFrame:

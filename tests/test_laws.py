@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import math
 
 import pandas as pd
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from quoteflow.feeds import COIN
 from quoteflow.operators.floor import collection_history, merge_history
+from quoteflow.operators.ingest import accepted_rows, decode_feed
 from quoteflow.operators.quotes import POSITION, latest_by_key, merge_latest, usable_quotes
-from quoteflow.plans import analytics, audits, positions
+from quoteflow.plans import analytics, audits, floor, positions
 from quoteflow.plans.common import coin_accepted, floor_accepted, topic_records
 from quoteflow.session import new_work_dir
 from quoteflow.sources.tables import read_table
@@ -32,15 +34,48 @@ def test_latest_price_merge_law(spark, sf001):
                      analytics.coin_latest_price(spark, sf001).toPandas())
 
 
-def test_history_merge_extends_without_duplicates(spark, odd_dir):
-    rows = floor_accepted(spark, odd_dir)
-    cut = rows.agg(F.percentile_approx("ts", 0.5)).first()[0]
-    first = collection_history(rows.where(F.col("ts") <= cut))
-    merged = merge_history(first, rows.where(F.col("ts") > cut))
-    whole = collection_history(rows)
-    assert_same_rows(merged.toPandas(), whole.toPandas())
-    again = merge_history(merged, rows.where(F.col("ts") > cut))
-    assert_same_rows(again.toPandas(), whole.toPandas())
+def test_history_merges_in_any_order(spark):
+    # Made-up snapshots: b at 20 lies late between two equal ones, two share the time 40, and d has no slug.
+    names = [("x", 10, "a"), ("x", 30, "a"), ("x", 20, "b"), ("x", 40, "c"), ("x", 40, "a"), ("y", 5, "a"), ("y", 6, None), (None, 7, "d")]
+    schema = "nft_slug string, ts long, nft_name string, nft_nativepaymentasset string, nft_hash_addr string, kafka_partition int, kafka_offset long"
+    rows = [(slug, ts, name, "ETH", None, 0, i) for i, (slug, ts, name) in enumerate(names)]
+    whole = collection_history(spark.createDataFrame(rows, schema)).toPandas()
+    assert len(whole) == 7
+    for order in ([0, 1, 2], [2, 0, 1], [1, 2, 0, 1]):
+        landed = spark.createDataFrame([], schema)
+        history = collection_history(landed)
+        for part in order:
+            batch = spark.createDataFrame(rows[part::3], schema)
+            history = spark.createDataFrame(merge_history(history, landed, batch).collect(), history.schema)
+            landed = landed.unionByName(batch)
+        assert_same_rows(history.toPandas(), whole)
+
+
+def test_recomputed_floor_changes(spark, sf001):
+    rows = floor_accepted(spark, sf001).select("nft_slug", "ts", *POSITION, "nft_floorprice", "nft_onedaychange").toPandas()
+    known = rows[rows.nft_slug.notna() & rows.nft_floorprice.notna()].sort_values(["ts", *POSITION])
+    by_slug = {slug: dict(zip(g.ts, g.nft_floorprice)) for slug, g in known.groupby("nft_slug")}
+    got = floor.floor_change_recompute(spark, sf001).toPandas()
+    assert len(got) == sum(map(len, by_slug.values()))
+    compared = 0
+    for r in got.itertuples():
+        prices = by_slug[r.nft_slug]
+        assert r.nft_floorprice == prices[r.ts]
+        for days, value in ((1, r.recomputed_onedaychange), (7, r.recomputed_sevendaychange)):
+            before = max((t for t in prices if t <= r.ts - days * 86_400_000), default=None)
+            if before is None or prices[before] == 0:
+                assert pd.isna(value)
+            else:
+                compared += 1
+                assert math.isclose(value, prices[r.ts] / prices[before] - 1, rel_tol=1e-9, abs_tol=1e-12)
+    assert compared
+
+
+def test_transient_fields_are_not_written(spark, sf001):
+    spec = dataclasses.replace(COIN, transient=("get_time_day",))
+    rows = accepted_rows(decode_feed(topic_records(spark, sf001, "coin"), spec), spec)
+    assert rows.columns == [c for c in COIN.columns if c != "get_time_day"]
+    assert rows.count() == coin_accepted(spark, sf001).count()
 
 
 def test_restart_job_records_commits(spark, sf001):
