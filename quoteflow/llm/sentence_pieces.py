@@ -10,11 +10,12 @@ through a text has finite weight, and it is the model's own encoding.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import re
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -22,6 +23,25 @@ from sentencepiece import SentencePieceProcessor
 from quoteflow.llm.tables import read_documents
 
 SPACE = "▁"
+RUNS = re.compile(" *[^ ]+| +")
+# Longer words, such as texts without spaces, are encoded anew each time.
+KEPT_LENGTH = 40
+
+
+class EncodedWords(dict):
+    """Ids of words with their leading spaces, as bytes of 32-bit numbers; emptied when ``most`` are kept."""
+
+    def __init__(self, encode_word, most: int) -> None:
+        super().__init__()
+        self.encode_word, self.most = encode_word, most
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.encode_word(word.replace(" ", SPACE)), np.int32).tobytes()
+        if len(word) <= KEPT_LENGTH:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = ids
+        return ids
 
 
 class PieceTransducer:
@@ -37,6 +57,7 @@ class PieceTransducer:
         self.raw = [p.replace(SPACE, " ").encode() for p in map(model.id_to_piece, range(size))]
         for i, b in self.bytes.items():
             self.raw[i] = bytes([b])
+        self.raw = pa.array(self.raw, pa.binary())
         self.score = {p: model.get_score(i) for p, i in self.pieces.items()}
         self.longest = max(map(len, self.pieces))
         # Characters that meet inside some piece; no path crosses between two others.
@@ -47,7 +68,8 @@ class PieceTransducer:
         self.order = {p: -1.0 if len(p) == 1 else -score for p, score in self.score.items()}
         self.halves = lru_cache(maxsize=None)(self._halves)
         self.stays = lru_cache(maxsize=cache)(self._stays)
-        self.encode_word = lru_cache(maxsize=cache)(self._encode_word)
+        self.short_path = lru_cache(maxsize=cache)(self.path)
+        self.words = EncodedWords(self.encode_word, cache)
 
     def _halves(self, piece: str) -> tuple[str, str] | None:
         """The two symbols whose merge makes ``piece``, or None if merging never gets there.
@@ -82,10 +104,19 @@ class PieceTransducer:
             else:
                 limit, right = b + 0.5, self.halves(right)[0]
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        """Ids on the shortest path through one normalised word."""
-        if len(word) > 1 and word[-2:] not in self.joined:
-            return self.encode_word(word[:-1]) + self.encode_word(word[-1])
+    def encode_word(self, word: str) -> list[int]:
+        """Ids of one normalised word, whose parts between unjoined characters have paths of their own."""
+        ids: list[int] = []
+        start = 0
+        for end in range(1, len(word) + 1):
+            if end == len(word) or word[end - 1 : end + 1] not in self.joined:
+                part = word[start:end]
+                ids.extend(self.short_path(part) if len(part) <= KEPT_LENGTH else self.path(part))
+                start = end
+        return ids
+
+    def path(self, word: str) -> list[int]:
+        """Ids on the shortest path through ``word``."""
         order, stays, halves = self.order, self.stays, self.halves
         last = [""]  # the piece that ends the path to each character
         for end in range(1, len(word) + 1):
@@ -100,27 +131,23 @@ class PieceTransducer:
         end = len(word)
         while end:
             piece = last[end]
-            ids[:0] = [self.pieces[piece]] if piece in self.pieces else [self.byte_ids[b] for b in piece.encode()]
+            ids.extend([self.pieces[piece]] if piece in self.pieces else [self.byte_ids[b] for b in reversed(piece.encode())])
             end -= len(piece)
-        return tuple(ids)
+        return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        """The model's ids for ``text``, without start and end marks."""
-        if not text:
-            return []
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The model's ids for each text, without start and end marks; null for null."""
         # Words begin at a run of spaces; each is a path of its own since no piece crosses into the next.
-        ids: list[int] = []
-        run = ""
-        for part in text.split(" "):
-            run += SPACE
-            if part:
-                ids.extend(self.encode_word(run + part))
-                run = ""
-        return ids + list(self.encode_word(run)) if run else ids
+        coded = [b"".join(map(self.words.__getitem__, RUNS.findall(" " + t))) if t else b"" for t in texts.to_pylist()]
+        offsets = np.cumsum([0, *map(len, coded)]) // 4
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)), mask=texts.is_null())
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ``encode`` turned into ``ids``."""
-        return b"".join(map(self.raw.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The texts that ``encode`` turned into ``ids``."""
+        offsets = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+        pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), self.raw.take(ids.flatten()), mask=ids.is_null())
+        texts = pc.binary_join(pieces, b"").to_pylist()
+        return pa.array([None if t is None else t.decode(errors="replace").removeprefix(" ") for t in texts], pa.string())
 
 
 MODELS: dict[str, PieceTransducer] = {}
@@ -139,11 +166,9 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     ``model_file`` must be readable by every executor.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = load_transducer(model_file)
-        for part in parts:
-            yield part.map(lambda t: None if t is None else np.array(model.encode(t), np.int32))
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return load_transducer(model_file).encode(texts)
 
     return docs.withColumn("piece_ids", encode("text"))
 
@@ -151,11 +176,9 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` with ``decoded``, the text of its ``piece_ids``."""
 
-    @F.pandas_udf("string")
-    def decode(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = load_transducer(model_file)
-        for part in parts:
-            yield part.map(lambda ids: None if ids is None else model.decode(ids.tolist()))
+    @F.arrow_udf("string")
+    def decode(ids: pa.Array) -> pa.Array:
+        return load_transducer(model_file).decode(ids)
 
     return encoded.withColumn("decoded", decode("piece_ids"))
 
