@@ -48,7 +48,7 @@ def connected_components(ws: Workspace, links: DataFrame, name: str = "component
 
 
 def shared_buckets(ws: Workspace, members: DataFrame) -> DataFrame:
-    """The saved (bucket, node) rows of the buckets that hold two nodes or more.
+    """The saved (bucket, node, size) rows of the buckets that hold two nodes or more.
 
     The rows are dealt by bucket once, for counting and for choosing.
     """
@@ -57,30 +57,44 @@ def shared_buckets(ws: Workspace, members: DataFrame) -> DataFrame:
     return ws.save(dealt.join(sizes.select("bucket"), "bucket").distinct(), "shared")
 
 
-def link_buckets(ws: Workspace, shared: DataFrame, verify: Callable[[DataFrame], DataFrame], pivots: int = 8) -> DataFrame:
+def pairs_across(members: DataFrame) -> DataFrame:
+    """The pairs (a, b) of ``members`` (bucket, node, part) that share a bucket and lie in different parts."""
+    left, right = (members.select("bucket", F.col("node").alias(x), F.col("part").alias(f"part_{x}")) for x in "ab")
+    return left.join(right, "bucket").where("part_a < part_b").select("a", "b")
+
+
+def link_buckets(
+    ws: Workspace,
+    shared: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    across: Callable[[DataFrame], DataFrame] | None = None,
+    pivots: int = 8,
+) -> DataFrame:
     """(node, component) for the nodes that ``verify`` links inside ``shared_buckets``.
 
     ``verify`` takes candidate pairs (a, b) and keeps the true links. First
-    every node of a bucket is compared with its ``pivots`` smallest nodes, at a
-    cost linear in the bucket's size; this joins large groups of near copies.
-    Then the pairs that share a bucket and still lie in different components
-    are compared, so no link between components is lost, while the pairs
-    inside a joined group are never listed.
+    every node of a bucket is compared with ``pivots`` of its nodes, at a cost
+    linear in the bucket's size; this joins large groups of near copies. Half
+    of the pivots are the nodes of least size, as a short text is often what
+    the longer ones share. Then the pairs that share a bucket and still lie in
+    different components are compared, so no link between components is lost,
+    while the pairs inside a joined group are never listed. ``across`` may take
+    the members of these buckets and list fewer pairs, if it keeps all links.
     """
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-    chosen = shared.withColumn("rank", rank).where(F.col("rank") <= pivots).select("bucket", F.col("node").alias("a"))
-    stars = shared.withColumnRenamed("node", "b").join(chosen, "bucket").where("a < b").select("a", "b").distinct()
-    links = ws.save(verify(stars), "stars")
-    first = connected_components(ws, links, "first")
-
-    labelled = shared.join(first, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("part"))
+    bucket = Window.partitionBy("bucket")
+    small = F.row_number().over(bucket.orderBy("size", "node")) > pivots // 2
+    rank = F.row_number().over(bucket.orderBy("large", "node"))
+    chosen = shared.withColumn("large", small).withColumn("rank", rank).where(F.col("rank") <= pivots).select("bucket", F.col("node").alias("pivot"))
+    stars = shared.join(chosen, "bucket").where("node <> pivot").select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+    first = connected_components(ws, ws.save(verify(stars.distinct()), "stars"), "first")
+
+    labelled = shared.join(first, "node", "left").select("bucket", "node", "size", F.coalesce("component", "node").alias("part"))
     labelled = ws.save(labelled, "labelled")
     parts = labelled.groupBy("bucket").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("n"))
     # Buckets of up to pivots + 1 nodes have been compared in full.
     mixed = labelled.join(parts.where(f"least < most and n > {pivots + 1}").select("bucket"), "bucket")
-    left, right = (mixed.select("bucket", F.col("node").alias(x), F.col("part").alias(f"part_{x}")) for x in "ab")
-    rest = left.join(right, "bucket").where("part_a < part_b").select("a", "b").distinct()
-    more = ws.save(verify(rest).union(links), "links")
+    rest = (across or pairs_across)(mixed).distinct()
+    more = ws.save(verify(rest).union(first.select("node", "component")), "links")
     result = connected_components(ws, more, "second")
     ws.drop("shared", "stars", "labelled", "links")
     return result

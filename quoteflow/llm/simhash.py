@@ -87,7 +87,7 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Data
     prints = ws.save(fingerprints(docs, shingle), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     keys = [F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(m).alias("bits")) for i, m in enumerate(covering_masks(distance))]
-    members = distinct.select(F.explode(F.array(*keys)).alias("bucket"), F.col("fingerprint").alias("node"))
+    members = distinct.select(F.explode(F.array(*keys)).alias("bucket"), F.col("fingerprint").alias("node"), F.lit(0).alias("size"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     linked = link_buckets(ws, shared_buckets(ws, members), lambda pairs: pairs.where(near))
     parts = distinct.join(linked, distinct["fingerprint"] == linked["node"], "left")
