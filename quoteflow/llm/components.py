@@ -90,11 +90,12 @@ def link_buckets(
 
     labelled = shared.join(first, "node", "left").select("bucket", "node", "size", F.coalesce("component", "node").alias("part"))
     labelled = ws.save(labelled, "labelled")
+    ws.drop("shared", "stars")
     parts = labelled.groupBy("bucket").agg(F.min("part").alias("least"), F.max("part").alias("most"), F.count("*").alias("n"))
     # Buckets of up to pivots + 1 nodes have been compared in full.
     mixed = labelled.join(parts.where(f"least < most and n > {pivots + 1}").select("bucket"), "bucket")
     rest = (across or pairs_across)(mixed).distinct()
     more = ws.save(verify(rest).union(first.select("node", "component")), "links")
     result = connected_components(ws, more, "second")
-    ws.drop("shared", "stars", "labelled", "links")
+    ws.drop("labelled", "links")
     return result
