@@ -65,7 +65,8 @@ def trigram_candidates(ws: Workspace, docs: DataFrame, rules: tuple[Rule, ...])
     """(doc_id, kinds) of the documents in which a rule's trigrams all occur.
 
     The index lists, for every trigram that a rule asks for, the documents
-    holding it; a rule's lists are intersected by counting.
+    holding it; a rule's lists are intersected by counting. Rows that share a
+    doc_id, or have none, count as one document.
     """
     queries = [(f"{r.kind}/{i}", r.kind, t, len(s)) for r in rules for i, s in enumerate(trigram_query(r.pattern) or ()) for t in sorted(s)]
     wanted = sorted({t for _, _, t, _ in queries})
@@ -73,7 +74,7 @@ def trigram_candidates(ws: Workspace, docs: DataFrame, rules: tuple[Rule, ...])
     held = F.array_compact(F.array(*[F.when(F.contains(low, F.lit(t)), t) for t in wanted]))
     postings = ws.save(docs.select("doc_id", F.explode(held).alias("trigram")), "postings")
     asked = docs.sparkSession.createDataFrame(queries, "query string, kind string, trigram string, needed long")
-    found = postings.join(F.broadcast(asked), "trigram").groupBy("doc_id", "query", "kind", "needed").count().where("count = needed")
+    found = postings.join(F.broadcast(asked), "trigram").groupBy("doc_id", "query", "kind", "needed").agg(F.collect_set("trigram").alias("held")).where("size(held) = needed")
     return ws.save(found.groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")), "candidates")
 
 
@@ -107,7 +108,7 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """
     ws = Workspace(docs.sparkSession, "secrets")
     candidates = trigram_candidates(ws, docs, rules).withColumnRenamed("doc_id", "_id").withColumnRenamed("kinds", "_kinds")
-    joined = docs.join(candidates, docs["doc_id"] == candidates["_id"], "left")
+    joined = docs.join(candidates, docs["doc_id"].eqNullSafe(candidates["_id"]), "left")
     none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
     spans = []
     for rank, rule in enumerate(rules):
