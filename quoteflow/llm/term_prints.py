@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from quoteflow.llm.tables import Workspace, read_documents
 
 PUNCTUATION = "\n\t\r\f\v.,;:!?()[]{}\"'|*#&$%<>/\\=+_-"
-TERMS = 24
-SUBSETS = 16
+# So many that even a text of two thousand terms has few in each, and an edit leaves most of them alone.
+SUBSETS = 4096
 
 
 def term_hashes(text: str) -> Column:
@@ -18,18 +18,6 @@ def term_hashes(text: str) -> Column:
     return F.array_distinct(F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w).bitwiseAND(2**62 - 1)))
 
 
-def sparse_terms(hashes: str) -> Column:
-    """The terms that count in lexicon subsets sparse enough for a text of this length.
-
-    A subset of level n holds a term if its hash ends in n zero bits, which
-    one in 2^n does. Levels at which the text would have more than about
-    ``TERMS`` terms are left out: any edit changes such a set.
-    """
-    level = F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.size(hashes), F.lit(1)) / TERMS))).cast("int")
-    ending = F.call_function("shiftleft", F.lit(1).cast("long"), level) - 1
-    return F.filter(hashes, lambda h: h.bitwiseAND(ending) == 0)
-
-
 def lexicon(docs: DataFrame, least: int, most_share: float) -> DataFrame:
     """Hashes of the terms in the inverse-document-frequency band: in ``least`` documents up to a share of all."""
     counted = docs.select(F.explode(term_hashes("text")).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
@@ -37,23 +25,26 @@ def lexicon(docs: DataFrame, least: int, most_share: float) -> DataFrame:
 
 
 def subset_prints(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """(doc_id, version, prints) for texts (doc_id, version, terms): a hash for every lexicon subset with terms of the text.
+    """(doc_id, version, prints): a hash for every lexicon subset with terms of the text.
 
-    The terms of a subset are sorted and hashed with the subset's number. A
-    text without terms in the band is signed by all its terms, and one
-    without any term gets no row.
+    ``texts`` has rows (doc_id, versions, terms), versions being 1, 2 or, for
+    terms that both versions of a document hold, 3. Every term in the band
+    belongs to one subset, whatever text it stands in, and a subset's print is
+    made of all terms that the text has in it. A text without terms in the
+    band is signed by all its terms, and one without any term gets no row.
     """
-    key = ["doc_id", "version"]
-    known = texts.select(*key, F.explode("terms").alias("term")).join(terms.withColumn("in_band", F.lit(True)), "term", "left")
-    band = F.collect_list(F.when(F.col("in_band"), F.col("term")))
-    # Each text has some TERMS terms here, however long it is.
-    used = known.groupBy(*key).agg(F.collect_list("term").alias("every"), band.alias("band"))
-    placed = used.select(*key, F.explode(F.when(F.size("band") > 0, F.col("band")).otherwise(F.col("every"))).alias("term"))
-    zeros = F.least(F.lit(40), F.bit_count(F.col("term").bitwiseXOR(F.col("term") - 1)) - 1)
-    subset = F.pmod(F.shiftright("term", 41), F.lit(SUBSETS))
-    placed = placed.select(*key, "term", subset.alias("subset"), F.explode(F.sequence(F.lit(0), zeros)).alias("level"))
-    prints = placed.groupBy(*key, "level", "subset").agg(F.array_sort(F.collect_list("term")).alias("terms"))
-    return prints.groupBy(*key).agg(F.array_sort(F.collect_set(F.hash("level", "subset", "terms"))).alias("prints"))
+    known = texts.select("doc_id", "versions", F.explode("terms").alias("term")).join(terms.withColumn("in_band", F.lit(True)), "term", "left")
+    held = known.groupBy("doc_id").agg(F.collect_list(F.struct("term", "versions", F.isnotnull("in_band").alias("in_band"))).alias("held"))
+
+    def used(version: int) -> Column:
+        every = F.filter("held", lambda x: x["versions"].bitwiseAND(version) != 0)
+        band = F.filter(every, lambda x: x["in_band"])
+        return F.struct(F.lit(version).alias("version"), F.when(F.size(band) > 0, band).otherwise(every)["term"].alias("terms"))
+
+    placed = held.select("doc_id", F.explode(F.array(used(1), used(2))).alias("text")).select("doc_id", "text.version", F.explode("text.terms").alias("term"))
+    subset = F.pmod(F.shiftright("term", 41), F.lit(SUBSETS)).alias("subset")
+    prints = placed.groupBy("doc_id", "version", subset).agg(F.bit_xor(F.xxhash64("term")).alias("terms"))
+    return prints.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set(F.hash("subset", "terms"))).alias("prints"))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -65,7 +56,7 @@ def likeness(a: str, b: str) -> Column:
 
 def document_prints(docs: DataFrame, least: int = 2, most_share: float = 0.05) -> DataFrame:
     """(doc_id, prints) of every document; null and termless texts have null prints."""
-    texts = docs.select("doc_id", F.lit(0).alias("version"), term_hashes("text").alias("all")).select("doc_id", "version", sparse_terms("all").alias("terms"))
+    texts = docs.select("doc_id", F.lit(1).alias("versions"), term_hashes("text").alias("terms"))
     found = subset_prints(texts, lexicon(docs, least, most_share)).select("doc_id", "prints")
     return docs.select("doc_id").join(found, "doc_id", "left")
 
@@ -111,10 +102,11 @@ def edit_robustness(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = F.substring(F.coalesce("text", F.lit("")), F.lit(1), F.col("n_chars") - F.floor(F.col("n_chars") / 3).cast("int"))
     edited = placed.join(starts, "doc_id").select("doc_id", "n_chars", "next_id", "text", F.concat(kept, "start").alias("edited"))
     hashed = edited.select("doc_id", "n_chars", "next_id", F.sha2("edited", 256).alias("edited_sha256"), term_hashes("text").alias("a"), term_hashes("edited").alias("b"))
-    hashed = ws.save(hashed.select("doc_id", "n_chars", "next_id", "edited_sha256", sparse_terms("a").alias("a"), sparse_terms("b").alias("b")), "terms")
-    versions = hashed.select("doc_id", F.posexplode(F.array("a", "b")).alias("version", "terms"))
+    sides = F.array_except("a", "b"), F.array_except("b", "a"), F.array_intersect("a", "b")
+    hashed = ws.save(hashed.select("doc_id", "n_chars", "next_id", "edited_sha256", F.array(*sides).alias("sides")), "terms")
+    versions = hashed.select("doc_id", F.posexplode("sides").alias("side", "terms")).select("doc_id", (F.col("side") + 1).alias("versions"), "terms")
     prints = ws.save(subset_prints(versions, lexicon(docs, 2, 0.05)), "prints")
-    own, changed = (prints.where(F.col("version") == v).select("doc_id", F.col("prints").alias(name)) for v, name in enumerate(("own", "changed")))
+    own, changed = (prints.where(F.col("version") == v).select("doc_id", F.col("prints").alias(name)) for v, name in enumerate(("own", "changed"), 1))
     following = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
     joined = hashed.join(own, "doc_id", "left").join(changed, "doc_id", "left").join(following, "next_id", "left")
     return joined.select(
