@@ -27,9 +27,17 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group whose fingerprints of three-word shingles are within three bits."""
-    first = simhash_groups(docs, shingle=3, distance=3).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of every group whose fingerprints of three-word shingles are within three bits.
+
+    The one with the smallest doc_id stays. Rows have keys of their own here,
+    so that repeated and missing ids neither keep copies nor lose documents.
+    """
+    ws = Workspace(spark, "near-copies")
+    rows = ws.save(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = simhash_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, distance=3)
+    placed = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = placed.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
