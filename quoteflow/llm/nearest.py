@@ -84,22 +84,22 @@ def search_block(index: DataFrame, queries: pd.DataFrame, dims: int, k: int, spr
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, spread: float = 4.0, block: int = 2048) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` other vectors of largest cosine for each query, ties to smaller ids.
 
-    ``vectors`` has vec_id and vector. Null, zero and non-finite vectors and
-    those of another length than the longest take no part. Queries are asked
-    in hash blocks of about ``block``, each against all rows.
+    ``vectors`` has vec_id and vector. Null, zero and non-finite vectors take
+    no part, and vectors are compared with those of their own length. Queries
+    are asked in hash blocks of about ``block``, each against all these rows.
     """
     ws = Workspace(vectors.sparkSession, "nearest")
     good = vectors.where(usable("vector")).select("vec_id", F.col("vector").cast("array<double>").alias("vector"))
-    dims = good.agg(F.max(F.size("vector"))).first()[0] or 1
-    good = good.where(F.size("vector") == dims)
-    index = ws.save(build_index(good, dims, k + 1), "index")
     queries = ws.save(good.where(is_query), "queries")
-    blocks = -(-queries.count() // block) or 1
     results = []
-    for number in range(blocks):
-        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toPandas()
-        if len(asked):
-            results.append(search_block(index, asked, dims, k, spread))
+    for dims, count in queries.groupBy(F.size("vector")).count().collect():
+        alike = F.size("vector") == dims
+        index = ws.save(build_index(good.where(alike), dims, k + 1), f"index-{dims}")
+        blocks = -(-count // block)
+        for number in range(blocks):
+            asked = queries.where(alike & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number)).toPandas()
+            if len(asked):
+                results.append(search_block(index, asked, dims, k, spread))
     if not results:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
