@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,18 +133,44 @@ def address_conflicts(rows: DataFrame) -> DataFrame:
     return by_addr.unionByName(by_slug).withColumn("rows", F.col("rows").cast("long"))
 
 
-def floor_in_usd(floor_rows: DataFrame, quotes: DataFrame) -> DataFrame:
+def floor_in_usd(floor_rows: DataFrame, quotes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Value each floor snapshot with the latest usable quote of its payment asset
-    at or before the snapshot time (ties to the larger price)."""
+    at or before the snapshot time (ties to the larger price). ``keep`` names further columns to return."""
     probes = floor_rows.where(F.col("nft_floorprice").isNotNull() & F.col("nft_nativepaymentasset").isNotNull()
-                              ).select(*POSITION, "nft_slug", "ts", "nft_floorprice", "nft_nativepaymentasset")
+                              ).select(*POSITION, "nft_slug", "ts", "nft_floorprice", "nft_nativepaymentasset", *keep)
     # Only the highest price per (token, ts) can ever match: reduce first.
     facts = quotes.groupBy("token_symbol", "ts").agg(F.max("coin2usd").alias("coin2usd"))
     m = asof_lookup(probes, "nft_nativepaymentasset", "ts", facts, "token_symbol", "ts",
                     ["coin2usd"], ["coin2usd"], alias="_q")
     return m.select(*POSITION, "nft_slug", "ts", "nft_floorprice", "nft_nativepaymentasset",
                     F.col("_q.coin2usd").alias("asset_usd"), F.col("_q.ts").alias("quote_ts"),
-                    (F.col("nft_floorprice") * F.col("_q.coin2usd")).alias("floor_usd"))
+                    (F.col("nft_floorprice") * F.col("_q.coin2usd")).alias("floor_usd"), *keep)
+
+
+def market_index(valued: DataFrame) -> DataFrame:
+    """Chained daily index of the collections' total ``value``, 100 on the first day.
+
+    A collection keeps its last value on days without one, so a day's total is
+    the one before plus the changes of the collections valued that day; no
+    row per collection and day is made. Collections valued for the first time
+    join the total but not that day's change of the index.
+    """
+    value = F.col("value")
+    usable = valued.where(F.col("nft_slug").isNotNull() & _valid(value) & (value > 0) & (value < F.lit(float("inf"))))
+    daily = (usable.groupBy("nft_slug", utc_date_of_millis(F.col("ts")).alias("day"))
+             .agg(F.max(F.struct("ts", *POSITION, "value")).getField("value").alias("value")))
+    before = F.lag("value").over(Window.partitionBy("nft_slug").orderBy("day"))
+    days = (daily.withColumn("before", before).groupBy("day")
+            .agg(F.count_if(F.col("before").isNull()).alias("joined"),
+                 F.sum(F.when(F.col("before").isNull(), value).otherwise(0.0)).alias("entered"),
+                 F.sum(F.when(F.col("before").isNotNull(), value - F.col("before")).otherwise(0.0)).alias("moved")))
+    # One row per day from here on, so the windows over all days are small.
+    so_far = Window.orderBy("day")
+    totals = days.select("day", "moved", F.sum("joined").over(so_far).alias("collections"),
+                         F.sum(F.col("entered") + F.col("moved")).over(so_far).alias("market_usd"))
+    start = F.lag("market_usd").over(so_far)
+    ratios = totals.withColumn("ratio", F.coalesce((start + F.col("moved")) / start, F.lit(1.0)))
+    return ratios.select("day", "collections", "market_usd", (100 * F.product("ratio").over(so_far)).alias("index_value"))
 
 
 def recompute_changes(rows: DataFrame, horizons: dict[str, int] | None = None) -> DataFrame:

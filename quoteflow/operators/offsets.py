@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +27,66 @@ def resume_predicate(points: dict[int, int]) -> Column:
     """True for records at or above their partition's resume offset; partitions
     absent from the log are read whole. As a plain column predicate it reaches
     the Parquet scan, where row-group offset statistics skip committed ranges."""
-    if not points:
-        return F.lit(True)
     part, off = F.col("kafka_partition"), F.col("kafka_offset")
-    cond = ~part.isin(*points.keys())
-    for p, o in sorted(points.items()):
-        cond = cond | ((part == F.lit(p)) & (off >= F.lit(o)))
-    return cond
+    ranges = [(part == F.lit(p)) & (off >= F.lit(o)) for p, o in sorted(points.items())]
+    return any_of([~part.isin(*points), *ranges]) if points else F.lit(True)
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """The conditions joined by OR in pairs, so that thousands of them stay a shallow expression."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])
+
+
+@dataclass
+class OffsetRange:
+    """Offsets [start, end) of a topic partition."""
+
+    partition: int
+    start: int
+    end: int
+
+    def holds(self) -> Column:
+        return (F.col("kafka_partition") == F.lit(self.partition)) & (F.col("kafka_offset") >= F.lit(self.start)) & (F.col("kafka_offset") < F.lit(self.end))
+
+
+def cut_backlog(pending: DataFrame, start: dict[int, int], max_records: int) -> list[list[OffsetRange]]:
+    """Batches of offset ranges that cover ``pending``, each with at most ``max_records`` rows.
+
+    ``start`` says where a partition resumes; without an entry it starts at its
+    first pending offset. The ranges of a partition follow each other without a
+    gap. Copies of a record share an offset and can't be parted, so a batch holds more only if one
+    offset does. The plan is made from row counts of offset blocks, about eight
+    to a batch, and of single offsets only where a block is too full.
+    """
+    step = max(1, max_records // 8)
+
+    def counts(rows: DataFrame, step: int) -> list:
+        block = F.floor(F.col("kafka_offset") / F.lit(step)).cast("long").alias("block")
+        return (rows.groupBy("kafka_partition", block)
+                .agg(F.min("kafka_offset").alias("first"), F.max("kafka_offset").alias("last"), F.count("*").alias("records")).collect())
+
+    blocks = counts(pending, step)
+    if full := [b for b in blocks if b["records"] > max_records and b["first"] < b["last"]]:
+        crowded = any_of([OffsetRange(b["kafka_partition"], b["first"], b["last"] + 1).holds() for b in full])
+        blocks = [b for b in blocks if b not in full] + counts(pending.where(crowded), 1)
+    batches: list[list[OffsetRange]] = []
+    room, reached = 0, dict(start)
+    for b in sorted(blocks, key=lambda b: (b["kafka_partition"], b["first"])):
+        partition, end = b["kafka_partition"], b["last"] + 1
+        if not batches or b["records"] > room:
+            batches.append([])
+            room = max_records
+        room -= b["records"]
+        ranges = batches[-1]
+        if ranges and ranges[-1].partition == partition:
+            ranges[-1].end = end
+        else:
+            ranges.append(OffsetRange(partition, reached.get(partition, b["first"]), end))
+        reached[partition] = end
+    return batches
 
 
 def kafka_starting_offsets(topic: str, points: dict[int, int]) -> str:

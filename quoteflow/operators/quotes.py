@@ -7,7 +7,7 @@ a finite USD price above 0, each source record (partition, offset) once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -123,6 +123,43 @@ def daily_volatility(bars: DataFrame) -> DataFrame:
             .where(F.col("returns") >= 2))
 
 
+def restated_closes(rows: DataFrame) -> DataFrame:
+    """Per token and UTC day, the close as known at the day's end beside the final one, where late quotes changed it.
+
+    ``rows`` are accepted quotes with their arrival as ``kafka_time``. A close
+    is the quote with the largest (ts, partition, offset); the known one is
+    chosen among those that had arrived by midnight. Both come from one
+    aggregate, and repeated records change neither.
+    """
+    day = utc_date_of_millis(F.col("ts"))
+    midnight = (F.unix_date(day).cast("long") + 1) * 86_400_000
+    quote = F.struct("ts", *POSITION, "coin2usd")
+    closes = (rows.where(F.col("token_symbol").isNotNull() & finite_positive(F.col("coin2usd")))
+              .groupBy("token_symbol", day.alias("day"))
+              .agg(F.max(F.when(F.unix_millis("kafka_time") < midnight, quote)).alias("known"), F.max(quote).alias("final")))
+    return (closes.where(~F.col("known.coin2usd").eqNullSafe(F.col("final.coin2usd")))
+            .select("token_symbol", "day", F.col("known.ts").alias("known_ts"), F.col("known.coin2usd").alias("known_usd"),
+                    F.col("final.ts").alias("final_ts"), F.col("final.coin2usd").alias("final_usd"),
+                    (F.col("final.coin2usd") / F.col("known.coin2usd") - 1).alias("change")))
+
+
+def reference_prices(rows: DataFrame, unify: Callable[[str], Column]) -> DataFrame:
+    """One price per token and minute: the lower median of the sources' latest prices in it.
+
+    ``unify`` makes one token of the spellings of a symbol. Each source has one
+    vote, however often it quotes; rows without a source are one source
+    together. Among three or more sources a wild one never sets the price.
+    """
+    newest = F.max(F.struct("ts", "coin2usd")).alias("quote")
+    spelled = (rows.where(F.col("token_symbol").isNotNull() & finite_positive(F.col("coin2usd")))
+               .groupBy("token_symbol", utc_floor_millis(F.col("ts"), MINUTE_MS).alias("minute"), "data_source").agg(newest))
+    votes = (spelled.select(unify("token_symbol").alias("token"), "minute", "data_source", "quote.*")
+             .groupBy("token", "minute", "data_source").agg(newest).withColumn("usd", F.col("quote.coin2usd")))
+    return (votes.groupBy("token", "minute")
+            .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY usd)").alias("price"), F.count("*").alias("sources"),
+                 F.min("usd").alias("low"), F.max("usd").alias("high")))
+
+
 def price_jumps(quotes: DataFrame, factor: float = 1.5) -> DataFrame:
     """Consecutive quotes of a token whose USD price moves up or down by more
     than ``factor``. The previous quote comes from a per-(token, day) scan."""
@@ -207,5 +244,5 @@ def ewma(quotes: DataFrame, alpha: float = 0.1, bucket_ms: int = 86_400_000,
 
 
 __all__ = ["usable_quotes", "latest_by_key", "merge_latest", "minute_bars", "minute_grid_ffill",
-           "cross_source_spread", "daily_volatility", "price_jumps", "feed_gaps", "ewma", "finite_positive",
+           "cross_source_spread", "daily_volatility", "restated_closes", "reference_prices", "price_jumps", "feed_gaps", "ewma", "finite_positive",
            "POSITION", "utc_date_of_millis"]

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from quoteflow.functions import utc_date_of_millis, utc_date_of_timestamp, utc_floor_millis
 from quoteflow.operators import quotes as Q
-from quoteflow.operators.audits import implied_fx
+from quoteflow.operators.audits import canonical_symbol, implied_fx
+from quoteflow.operators.current import keep_latest
 from quoteflow.operators.selection import heavy_hitters
+from quoteflow.plans.archive import archive_backfill_merge
 from quoteflow.plans.common import coin_accepted, coin_usable
+from quoteflow.session import new_work_dir
+from quoteflow.sinks.keyed import KeyedTable
 
 # percentile_approx accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
@@ -22,9 +26,14 @@ def coin_ohlc_minute(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def coin_latest_price(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current price table: per token the latest usable quote by quote time."""
-    latest = Q.latest_by_key(coin_usable(spark, base_dir), "token_symbol",
-                             ["ts", *Q.POSITION], ["ts", "web_time", "data_source", "coin2usd"], "quotes")
-    return latest.select("token_symbol", "ts", "web_time", "data_source", "coin2usd", "quotes")
+    table = KeyedTable(spark, new_work_dir(spark, "coin_latest_price"), ["token_symbol"])
+    return merge_latest_prices(table, coin_usable(spark, base_dir))
+
+
+def merge_latest_prices(table: KeyedTable, quotes: DataFrame, batch_id: int | None = None) -> DataFrame:
+    """The current-price table after a batch of usable quotes; see ``keep_latest`` for what a batch must hold."""
+    keep_latest(table, quotes, ["web_time", "data_source", "coin2usd"], "quotes", batch_id)
+    return table.rows("token_symbol string, ts long, web_time string, data_source string, coin2usd double, quotes long")
 
 
 def coin_minute_ffill(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,3 +119,13 @@ def hourly_token_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
             .groupBy("hour")
             .agg(F.count("*").alias("rows"), F.count_distinct("token_symbol").alias("tokens"),
                  F.count_distinct("data_source").alias("sources")))
+
+
+def coin_close_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily closes that quotes arriving after midnight changed: as known at the day's end, and final."""
+    return Q.restated_closes(coin_accepted(spark, base_dir, keep=(*Q.POSITION, "kafka_time")))
+
+
+def coin_price_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One reference price per token and minute from all sources and the archive, under unified symbols."""
+    return Q.reference_prices(archive_backfill_merge(spark, base_dir), canonical_symbol)

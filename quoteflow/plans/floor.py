@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteflow.operators import floor as FL
-from quoteflow.operators.quotes import POSITION, latest_by_key
+from quoteflow.operators.current import CollectionHistory, keep_latest
 from quoteflow.plans.common import coin_usable, floor_accepted
-from pyspark.sql import functions as F
+from quoteflow.session import new_work_dir
+from quoteflow.sinks.keyed import KeyedTable
 
 
 def floor_latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current snapshot per collection: the latest by collection time."""
-    rows = floor_accepted(spark, base_dir).where(F.col("nft_slug").isNotNull())
-    payload = ["ts", "data_collection_time", "nft_name", "nft_nativepaymentasset", "nft_floorprice", "nft_onedayvolume"]
-    return latest_by_key(rows, "nft_slug", ["ts", *POSITION], payload, "snapshots")
+    table = KeyedTable(spark, new_work_dir(spark, "floor_latest_snapshot"), ["nft_slug"])
+    return merge_latest_snapshots(table, floor_accepted(spark, base_dir))
+
+
+def merge_latest_snapshots(table: KeyedTable, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    """The current-snapshot table after a batch of floor rows; see ``keep_latest`` for what a batch must hold."""
+    payload = ["data_collection_time", "nft_name", "nft_nativepaymentasset", "nft_floorprice", "nft_onedayvolume"]
+    keep_latest(table, rows.where(F.col("nft_slug").isNotNull()), payload, "snapshots", batch_id)
+    return table.rows("nft_slug string, ts long, data_collection_time string, nft_name string, nft_nativepaymentasset string, "
+                      "nft_floorprice double, nft_onedayvolume double, snapshots long")
 
 
 def floor_top_collections(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,7 +33,9 @@ def floor_top_collections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def floor_collection_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type-2 history of collection name, payment asset and contract address."""
-    return FL.collection_history(floor_accepted(spark, base_dir))
+    history = CollectionHistory(spark, new_work_dir(spark, "floor_collection_history"))
+    history.merge(floor_accepted(spark, base_dir))
+    return history.current()
 
 
 def floor_usd_asof(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,3 +66,9 @@ def floor_hash_addr_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def floor_change_recompute(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-, seven- and thirty-day floor changes recomputed from history beside the supplied ones."""
     return FL.recompute_changes(floor_accepted(spark, base_dir))
+
+
+def nft_market_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily index, from 100, of what all collections together are worth at their floor prices in US dollars."""
+    valued = FL.floor_in_usd(floor_accepted(spark, base_dir), coin_usable(spark, base_dir), keep=["nft_totalsupply"])
+    return FL.market_index(valued.withColumn("value", F.col("floor_usd") * F.col("nft_totalsupply")))

@@ -12,8 +12,8 @@ from quoteflow.operators.ingest import accepted_rows, decode_feed
 from quoteflow.operators.offsets import new_commits, resume_offsets, uncommitted
 from quoteflow.operators.quotes import POSITION
 from quoteflow.plans.common import TOPIC_TABLES, coin_accepted, topic_records
-from quoteflow.session import new_work_dir, spread
-from quoteflow.sinks.files import BlockedUpsertTable
+from quoteflow.session import materialize, new_work_dir, spread
+from quoteflow.sinks.keyed import position_table
 from quoteflow.sources.tables import read_table
 
 
@@ -33,7 +33,8 @@ def merge_batches(spark: SparkSession, rows: DataFrame, root: str, batches: int
     """Merge ``rows`` into a target keyed by (partition, offset), in ``batches``
     arrival-time slices, ``passes`` times over; returns the final target.
     Each merge rewrites only the offset blocks its batch touches."""
-    table = BlockedUpsertTable(spark, root)
+    table = position_table(spark, root)
+    rows = materialize(rows, "merge-input")
     bounds = rows.agg(F.min("kafka_time").alias("lo"), F.max("kafka_time").alias("hi")).first()
     lo, hi = bounds["lo"], bounds["hi"]
     for _ in range(passes):
@@ -47,9 +48,7 @@ def merge_batches(spark: SparkSession, rows: DataFrame, root: str, batches: int
                 cond = cond & (F.col("kafka_time") < F.lit(lo + width * (i + 1)))
             table.merge(rows.where(cond).drop("kafka_time"))
     out = table.current()
-    if out is None:
-        return rows.drop("kafka_time").limit(0)
-    return out
+    return rows.drop("kafka_time").limit(0) if out is None else out
 
 
 def coin_idempotent_merge(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteflow.feeds import COIN, FLOOR, FeedSpec
+from quoteflow.operators.current import ValueBoard
 from quoteflow.operators.quotes import POSITION
 from quoteflow.session import new_work_dir
+from quoteflow.sources.text import read_text_stream
 from quoteflow.streaming import jobs as J
 from quoteflow.streaming.common import landed_topic_stream, read_upsert_log, run_until_caught_up
 
@@ -122,3 +124,25 @@ def coin_republish_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return _read_folder(spark, f"{work}/topic", ["value"])
 
 
+def run_value_board(spark: SparkSession, base_dir: str, work: str) -> DataFrame:
+    """Run (or resume) the value board in ``work``; returns the board as it stands."""
+    board = ValueBoard(spark, f"{work}/tables")
+    run_until_caught_up(J.value_board_writer(_records(spark, base_dir, "floor"), _records(spark, base_dir, "coin"), board), f"{work}/checkpoint")
+    return board.current()
+
+
+def nft_value_board(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each collection is worth now: its latest floor at its payment asset's latest price, kept from both feeds."""
+    return run_value_board(spark, base_dir, new_work_dir(spark, "nft_value_board"))
+
+
+def run_archive_load(spark: SparkSession, folder: str, work: str, max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Load the archived coin files in ``folder`` that no earlier run in ``work`` has seen.
+
+    Returns the target (file_name, line_no and the price columns) and the
+    quarantined lines (file_name, line_no, line, reject_reason) as written so far.
+    """
+    lines = read_text_stream(spark, folder, max_files_per_trigger)
+    run_until_caught_up(J.archive_load_writer(lines, f"{work}/target", f"{work}/quarantine"), f"{work}/checkpoint")
+    keys = ("file_name", "line_no")
+    return _read_folder(spark, f"{work}/target", [*keys, *COIN.columns]), _read_folder(spark, f"{work}/quarantine", [*keys, "line", "reject_reason"])

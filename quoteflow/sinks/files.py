@@ -1,9 +1,7 @@
-"""File sinks: date-partitioned folders and keyed upsert targets."""
+"""File sinks: date-partitioned folders."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,60 +47,3 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, colum
         enc = encode_partition_text(F.lit(value).cast("string"))
         raw = raw.where(F.col(column).eqNullSafe(enc))
     return raw.withColumn(column, decode_partition_text(F.col(column))).select(*schema.fieldNames())
-
-
-def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keyed merge: rows of ``batch`` replace target rows with the same key,
-    new keys are inserted, nothing is deleted. Within a batch a key is kept
-    once. Re-merging the same batch leaves the result unchanged."""
-    batch = batch.dropDuplicates(list(keys))
-    if target is None:
-        return batch
-    kept = target.join(batch.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(batch)
-
-
-class BlockedUpsertTable:
-    """A Parquet table keyed by source position, stored in folders of
-    (topic partition, offset block). A merge reads only the blocks the batch
-    touches, writes their merged content to a staging folder, and replaces
-    just those block folders (dynamic partition overwrite); the rest of the
-    table is neither read nor rewritten, so a merge costs the size of the
-    batch's blocks, not of the table."""
-
-    def __init__(self, spark: SparkSession, root: str, block_size: int = 100_000,
-                 keys: Sequence[str] = ("kafka_partition", "kafka_offset")):
-        self.spark, self.root, self.block_size, self.keys = spark, root.rstrip("/"), block_size, list(keys)
-        self.columns: list[str] | None = None
-
-    def _blocked(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("_block", F.floor(F.col(self.keys[1]) / F.lit(self.block_size)).cast("long"))
-
-    def exists(self) -> bool:
-        """Whether the folder already holds the table, from this run or an earlier one."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
-
-    def current(self) -> DataFrame | None:
-        if not self.exists():
-            return None
-        table = self.spark.read.parquet(self.root)
-        return table.select(*(self.columns or [c for c in table.columns if c != "_block"]))
-
-    def merge(self, batch: DataFrame) -> DataFrame:
-        from quoteflow.session import materialize
-        self.columns = self.columns or batch.columns
-        fresh = self._blocked(batch.select(*self.columns).dropDuplicates(self.keys))
-        fresh = materialize(fresh, "merge-batch")
-        if fresh.isEmpty():
-            return self.current()
-        existing = None
-        if self.exists():
-            touched = fresh.select(self.keys[0], "_block").distinct()
-            existing = (self.spark.read.parquet(self.root)
-                        .join(touched, [self.keys[0], "_block"], "left_semi").select(*self.columns, "_block"))
-        merged = materialize(upsert(existing, fresh, self.keys), "merge-staging")
-        # A block holds a bounded range of offsets; one task writes it, as one file.
-        (merged.repartition(self.keys[0], "_block").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.keys[0], "_block").parquet(self.root))
-        return self.current()

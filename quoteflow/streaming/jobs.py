@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteflow.feeds import COIN, FeedSpec
+from quoteflow.feeds import COIN, COIN_REPLAY, FLOOR, FeedSpec
 from quoteflow.functions import JSON_OPTIONS, utc_floor_millis
+from quoteflow.operators.current import ValueBoard
 from quoteflow.operators.ingest import accepted_rows, decode_feed, rejected_rows
 from quoteflow.operators.quotes import POSITION, finite_positive
 from quoteflow.sinks.kafka import encode_values
+from quoteflow.sources.text import number_lines
 from quoteflow.streaming.common import batch_folder_writer, upsert_log_writer
 
 
@@ -41,6 +43,17 @@ def ingest_writer(records: DataFrame, spec: FeedSpec, target: str, quarantine: s
     return decoded.writeStream.foreachBatch(write)
 
 
+def archive_load_writer(lines: DataFrame, target: str, quarantine: str):
+    """Archived coin files as they land: good lines as price rows with absent
+    prices left null, bad lines with their reason to ``quarantine``. A bad line costs no other."""
+    keys = ("file_name", "line_no")
+    write = batch_folder_writer(
+        {"target": lambda b: accepted_rows(b, COIN_REPLAY, keys),
+         "quarantine": lambda b: rejected_rows(b, keys, "line").withColumnRenamed("raw", "line")},
+        {"target": target, "quarantine": quarantine})
+    return lines.writeStream.foreachBatch(lambda batch, batch_id: write(decode_feed(number_lines(batch), COIN_REPLAY, value_col="line"), batch_id))
+
+
 def bounded_watermark_writer(records: DataFrame, target: str, delay: str = "1 minute"):
     decoded = raw_timestamp_event_time(decode_feed(records, COIN), delay)
     write = batch_folder_writer(
@@ -113,6 +126,15 @@ def latest_snapshot_writer(records: DataFrame, spec: FeedSpec, target: str):
     return latest.writeStream.outputMode("update").foreachBatch(upsert_log_writer(target))
 
 
+def value_board_writer(floor_records: DataFrame, coin_records: DataFrame, board: ValueBoard):
+    """Both feeds as one stream of updates to the value board."""
+    snapshots = decode_feed(floor_records, FLOOR).where(F.col("reject_reason").isNull() & F.col("nft_slug").isNotNull())
+    quotes = decode_feed(coin_records, COIN).where(F.col("reject_reason").isNull() & F.col("token_symbol").isNotNull()
+                                                   & finite_positive(F.col("coin2usd")))
+    events = board.events(snapshots, quotes)
+    return events.writeStream.foreachBatch(lambda batch, _: board.update(batch))
+
+
 def counts_writer(records: DataFrame, target: str):
     """Running count and newest quote time per token and data source."""
     decoded = decode_feed(records, COIN)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from quoteflow.operators.ingest import accepted_rows, decode_feed
 from quoteflow.operators.projection import bind_by_position, drop_transient, target_column_names
 from quoteflow.plans import connectors, ingest
 from quoteflow.session import new_work_dir
+from quoteflow.sinks import jdbc
 from quoteflow.sinks.files import read_partitioned, write_partitioned
 from quoteflow.sinks.kafka import kafka_sink_options
 from quoteflow.sources.kafka import kafka_source_options
@@ -103,29 +107,50 @@ def test_jdbc_round_trip(spark, sf001):
     assert_same_rows(got.toPandas(), exp)
 
 
-def test_jdbc_retries_then_fails(spark):
-    from quoteflow.sinks import jdbc
-    calls = {"n": 0}
-
-    class Flaky:
-        columns = ["a"]
+@pytest.fixture()
+def target(spark):
+    """An in-memory Derby table and the slices of a hundred rows for it."""
+    props = jdbc.jdbc_properties(connectors.DERBY_DRIVER)
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex[:12]};create=true"
+    connectors.create_target_table(spark, url, "T", ["N"], spark.range(0), props)
+    return url, "T", props
 
-        def __init__(self):
-            self.sparkSession = spark
 
-        def toDF(self, *names):
-            return self
+def flaky_insert(monkeypatch, fails):
+    """Count inserts per first row; ``fails(first, n)`` tells whether the n-th of a slice fails."""
+    calls, real = Counter(), jdbc.insert
 
-        @property
-        def write(self):
-            calls["n"] += 1
+    def insert(rows, *target):
+        first = rows.first()[0]
+        calls[first] += 1
+        if fails(first, calls[first]):
             raise RuntimeError("connection refused")
+        real(rows, *target)
+
+    monkeypatch.setattr(jdbc, "insert", insert)
+    return calls
+
 
-    original = jdbc.target_columns
-    jdbc.target_columns = lambda *a, **k: ["a"]
-    try:
+def test_jdbc_retries_only_the_slice_that_failed(spark, target, monkeypatch):
+    calls = flaky_insert(monkeypatch, lambda first, n: first == 20 and n < 4)
+    jdbc.append_jdbc(spark.range(0, 100, 1, 2), *target, backoff_s=0, slice_rows=10)
+    assert calls == {first: 4 if first == 20 else 1 for first in range(0, 100, 10)}
+    assert sorted(r[0] for r in spark.read.jdbc(target[0], "T", properties=target[2]).collect()) == list(range(100))
+
+
+def test_jdbc_gives_up_after_five_retries_and_continues_later(spark, target, monkeypatch):
+    work = new_work_dir(spark, "t_jdbc")
+    write = jdbc.append_batch(*target, work=work)
+    with monkeypatch.context() as patch:
+        calls = flaky_insert(patch, lambda first, n: True)
+        with pytest.raises(RuntimeError):
+            jdbc.append_jdbc(spark.range(100).coalesce(1), *target, backoff_s=0, work=f"{work}/batch-0", slice_rows=50, connections=1)
+        assert calls == {0: 6}
+    with monkeypatch.context() as patch:
+        flaky_insert(patch, lambda first, n: first == 50)
         with pytest.raises(RuntimeError):
-            jdbc.append_jdbc(Flaky(), "jdbc:none", "t", {}, retries=5, backoff_s=0)
-    finally:
-        jdbc.target_columns = original
-    assert calls["n"] == 6
+            write(spark.range(100), 0)
+    calls = flaky_insert(monkeypatch, lambda first, n: False)
+    write(spark.range(100), 0)   # the same micro-batch again, as after a restart
+    assert calls == {50: 1}
+    assert sorted(r[0] for r in spark.read.jdbc(target[0], "T", properties=target[2]).collect()) == list(range(100))

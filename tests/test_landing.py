@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from quoteflow.sinks.files import BlockedUpsertTable
+from quoteflow.sinks.keyed import position_table
 from quoteflow.sources.text import read_text_lines
 from quoteflow.streaming.common import landed_topic_stream, read_upsert_log, run_until_caught_up
 from quoteflow.streaming.jobs import dedup_writer, minute_bars_writer
@@ -40,8 +40,9 @@ def test_streams_read_folder_tables_and_keep_late_records(spark, tmp_path):
 def test_reopened_table_keeps_its_rows(spark, tmp_path):
     rows = lambda low, high, v: spark.range(low, high).select(F.lit(0).alias("kafka_partition"), F.col("id").alias("kafka_offset"), F.lit(v).alias("v"))
     root = f"{tmp_path}/table"
-    BlockedUpsertTable(spark, root, block_size=1).merge(rows(0, 300, "old"))
-    found = BlockedUpsertTable(spark, root, block_size=1).merge(rows(250, 350, "new"))
+    position_table(spark, root, block_size=1).merge(rows(0, 300, "old"))
+    position_table(spark, root, block_size=1).merge(rows(250, 350, "new"))
+    found = position_table(spark, root).current()
     assert {r["kafka_offset"]: r["v"] for r in found.collect()} == {i: "old" if i < 250 else "new" for i in range(350)}
 
 

@@ -15,6 +15,7 @@ from quoteflow.operators.quotes import POSITION, latest_by_key, merge_latest, us
 from quoteflow.plans import analytics, audits, floor, positions
 from quoteflow.plans.common import coin_accepted, floor_accepted, topic_records
 from quoteflow.session import new_work_dir
+from quoteflow.sinks.keyed import position_table
 from quoteflow.sources.tables import read_table
 from tests.brute import ohlc
 from tests.frames import assert_same_rows
@@ -139,8 +140,7 @@ def test_results_ignore_session_time_zone(spark, sf001):
 
 
 def test_blocked_upsert_replaces_inserts_and_keeps_untouched(spark):
-    from quoteflow.sinks.files import BlockedUpsertTable
-    table = BlockedUpsertTable(spark, new_work_dir(spark, "t_blocked"), block_size=10)
+    table = position_table(spark, new_work_dir(spark, "t_blocked"), block_size=10)
     schema = "kafka_partition int, kafka_offset long, v string"
     table.merge(spark.createDataFrame([(0, 1, "a"), (0, 15, "b"), (1, 3, "c")], schema))
     table.merge(spark.createDataFrame([(0, 15, "B"), (0, 27, "d"), (0, 27, "d")], schema))
