@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -69,17 +69,23 @@ class BackoffModel:
             yield self.langs[best], float(share[best] / share.sum())
 
 
+def sample_limit(rows: int, wanted: int) -> int:
+    """The largest 64-bit hash that belongs to a sample of about ``wanted`` of ``rows`` rows."""
+    return max(2**64 * min(rows, wanted) // rows - 1, 0) - 2**63
+
+
 def fit_language_model(labelled: DataFrame, max_documents: int = 10_000, longest: int = 4, min_count: int = 2) -> BackoffModel:
     """Count words and n-grams in a hashed sample of about ``max_documents`` rows of (doc_id, text, lang).
 
     The sample bounds the model, which the driver builds and every task reads.
     Words and n-grams seen fewer than ``min_count`` times are left to the
     backoff. Rows without text or language teach nothing; with no labelled rows
-    the model knows no language.
+    the model knows no language. Labelled rows of which the sample holds none,
+    such as very many copies of a single row, are an error.
     """
     usable = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = min(1.0, max_documents / max(1, usable.count()))
-    sample = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = usable.count()
+    sample = usable.where(F.xxhash64("doc_id", "text") <= sample_limit(max(1, rows), max_documents))
 
     def count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
@@ -95,20 +101,32 @@ def fit_language_model(labelled: DataFrame, max_documents: int = 10_000, longest
 
     counts = sample.mapInPandas(count, "n int, gram string, lang string, total long")
     counts = counts.groupBy("n", "gram", "lang").agg(F.sum("total").alias("total")).where(F.col("total") >= min_count)
-    return BackoffModel(counts.toPandas(), longest)
+    known = counts.toPandas()
+    if known.empty and rows and sample.isEmpty():
+        raise ValueError(f"none of {rows} labelled rows is in the sample; raise max_documents")
+    return BackoffModel(known, longest)
 
 
-def identify_language(docs: DataFrame, model: BackoffModel) -> DataFrame:
-    """``docs`` with lang_pred and score (the winner's posterior); null or letterless texts are ``und`` with score 0."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def language_predictor(spark: SparkSession, model: BackoffModel) -> Callable[[str], Column]:
+    """A function of a text column that gives the struct (lang_pred, score)."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for part in texts:
             yield pd.DataFrame(list(shared.value.predict(part)), columns=["lang_pred", "score"])
 
-    found = docs.withColumn("_found", predict("text"))
-    return found.select(*[found[c] for c in docs.columns], "_found.lang_pred", "_found.score")
+    return predict
+
+
+def identify_language(docs: DataFrame, model: BackoffModel) -> DataFrame:
+    """``docs`` with lang_pred and score (the winner's posterior); null or letterless texts are ``und`` with score 0.
+
+    Columns of ``docs`` with these names are replaced.
+    """
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    found = docs.select(*kept, language_predictor(docs.sparkSession, model)("text").alias("score"))
+    return found.select(*kept, "score.lang_pred", "score.score")
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:

@@ -45,9 +45,7 @@ class WordCache:
 
     def encode_chunk(self, chunk: bytes) -> list[int]:
         word = chunk.rstrip(b".,")
-        plain = word.decode()
-        if not plain.isascii():
-            plain = normalize("NFC", plain).lower()
+        plain = normalize("NFC", word.decode()).lower()
         if not plain.isalpha() or max(plain) > "\u024f":
             return self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
         mark = chunk[len(word) :]
@@ -125,7 +123,7 @@ class Lengths:
         self.count[length] += 1
 
 
-def best_filling(lengths: Lengths, room: int, nodes: int) -> list[int]:
+def best_filling(lengths: Lengths, room: int, nodes: float) -> list[int]:
     """Lengths that fill ``room`` with the least waste found in ``nodes`` branches.
 
     Depth first, largest length first: the first leaf is the best-fit
@@ -158,8 +156,12 @@ def best_filling(lengths: Lengths, room: int, nodes: int) -> list[int]:
     return best[1]
 
 
-def complete_bins(sizes: np.ndarray, capacity: int, nodes: int = 400) -> tuple[np.ndarray, np.ndarray]:
-    """(bin, offset) of every item: bins are completed around the largest item left."""
+def complete_bins(sizes: np.ndarray, capacity: int, nodes: int | None = 400) -> tuple[np.ndarray, np.ndarray]:
+    """(bin, offset) of every item: bins are completed around the largest item left.
+
+    At most ``nodes`` branches are tried for a bin; with None the search ends
+    only when no filling wastes less.
+    """
     order = np.argsort(sizes, kind="stable")
     first = np.searchsorted(sizes[order], np.arange(capacity + 2))
     lengths, used = Lengths(sizes, capacity), [0] * (capacity + 1)
@@ -167,7 +169,7 @@ def complete_bins(sizes: np.ndarray, capacity: int, nodes: int = 400) -> tuple[n
     number = 0
     while (length := lengths.largest(capacity)) > 0:
         lengths.take(length)
-        filling = best_filling(lengths, capacity - length, nodes) if capacity > length and lengths.left else []
+        filling = best_filling(lengths, capacity - length, float("inf") if nodes is None else nodes) if capacity > length and lengths.left else []
         for other in filling:
             lengths.take(other)
         offset = 0
@@ -180,7 +182,7 @@ def complete_bins(sizes: np.ndarray, capacity: int, nodes: int = 400) -> tuple[n
     return bins, offsets
 
 
-def pack_pieces(pieces: DataFrame, rows: int, capacity: int = 2048, group_rows: int = 50_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, rows: int, capacity: int = 2048, group_rows: int = 50_000, nodes: int | None = 400) -> DataFrame:
     """``pieces`` (with doc_id, piece, length) plus the sequence_id and offset of each.
 
     The ``rows`` pieces are dealt by hash into groups of about ``group_rows``,
@@ -191,7 +193,7 @@ def pack_pieces(pieces: DataFrame, rows: int, capacity: int = 2048, group_rows:
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["doc_id", "piece"], ignore_index=True)
-        number, offset = complete_bins(part["length"].to_numpy(), capacity)
+        number, offset = complete_bins(part["length"].to_numpy(), capacity, nodes)
         return part.drop(columns="_group").assign(sequence_id=part["_group"] * 2**32 + number, offset=offset)
 
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
@@ -205,8 +207,12 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer: str | None =
     return pack_documents(read_documents(spark, base_dir), tokenizer)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """Cut, checksum and pack ``docs``; the ids themselves come from ``cut_documents``."""
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, nodes: int | None = 400) -> DataFrame:
+    """Cut, checksum and pack ``docs``; the ids themselves come from ``cut_documents``.
+
+    ``nodes`` bounds the search for each sequence's filling, see ``complete_bins``.
+    Only doc_id and text are read; rows that share a doc_id are cut and packed each on its own.
+    """
 
     @F.pandas_udf("long")
     def checksum(ids: pd.Series) -> pd.Series:
@@ -215,4 +221,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> Dat
     pieces = cut_documents(docs, tokenizer, capacity)
     pieces = pieces.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"))
     pieces = Workspace(docs.sparkSession, "packing").save(pieces, "pieces")
-    return pack_pieces(pieces, pieces.count(), capacity)
+    return pack_pieces(pieces, pieces.count(), capacity, nodes=nodes)

@@ -9,7 +9,7 @@ from re import _parser
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow.llm.tables import Workspace, read_documents
+from quoteflow.llm.tables import Workspace, free_name, read_documents
 
 
 @dataclass(frozen=True)
@@ -100,11 +100,12 @@ def match_spans(text: str, rule: Rule, rank: int) -> Column:
     return F.when(F.col(text).rlike(rule.pattern), spans).otherwise(none)
 
 
-def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with ``found``: the secrets of each text as (start, rank, end) by position, rank being the rule's number.
+def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, name: str = "found") -> DataFrame:
+    """``docs`` with a column ``name``: the secrets of each text as (start, rank, end) by position, rank being the rule's number.
 
     Positions count code points and ``end`` is exclusive. A null text holds
-    nothing. Rules without mandatory trigrams are tried on every text.
+    nothing. Rules without mandatory trigrams are tried on every text. A column
+    of ``docs`` that is called ``name`` already is replaced.
     """
     ws = Workspace(docs.sparkSession, "secrets")
     candidates = trigram_candidates(ws, docs, rules).withColumnRenamed("doc_id", "_id").withColumnRenamed("kinds", "_kinds")
@@ -113,12 +114,12 @@ def scan_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     spans = []
     for rank, rule in enumerate(rules):
         found = match_spans("text", rule, rank)
-        spans.append(found if trigram_query(rule.pattern) is None else F.when(F.array_contains("_kinds", rule.kind), found).otherwise(none))
-    return joined.select(*[docs[c] for c in docs.columns], F.coalesce(F.array_sort(F.concat(*[F.coalesce(s, none) for s in spans])), none).alias("found"))
+        spans.append(found if trigram_query(rule.pattern) is None else F.when(F.array_contains(candidates["_kinds"], rule.kind), found).otherwise(none))
+    return joined.select(*[docs[c] for c in docs.columns if c.lower() != name.lower()], F.coalesce(F.array_sort(F.concat(*[F.coalesce(s, none) for s in spans])), none).alias(name))
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with every secret replaced by its kind in brackets; null and clean texts stay as they are."""
+    """``docs`` with every secret replaced by its kind in brackets; null and clean texts and all other columns stay as they are."""
     text = F.col("text")
     kinds = F.array(*[F.lit(f"[{r.kind}]") for r in rules])
 
@@ -129,9 +130,10 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFram
         mark = F.when(span["start"] >= state["at"], F.get(kinds, span["rank"])).otherwise("")
         return F.struct(end.alias("at"), F.concat(state["out"], clear, mark).alias("out"))
 
-    found = scan_secrets(docs, rules)
-    clean = F.aggregate("found", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    return found.select(*[F.when(F.size("found") > 0, clean).otherwise(text).alias(c) if c == "text" else found[c] for c in docs.columns])
+    name = free_name("found", docs)
+    found = scan_secrets(docs, rules, name)
+    clean = F.aggregate(name, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
+    return found.select(*[F.when(F.size(name) > 0, clean).otherwise(text).alias(c) if c == "text" else found[c] for c in docs.columns])
 
 
 def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:

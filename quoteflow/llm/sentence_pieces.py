@@ -163,7 +163,7 @@ def load_transducer(model_file: str) -> PieceTransducer:
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``docs`` with ``piece_ids``; a null text has none, an empty one an empty list.
 
-    ``model_file`` must be readable by every executor.
+    A column of that name is replaced. ``model_file`` must be readable by every executor.
     """
 
     @F.arrow_udf("array<int>")
@@ -174,7 +174,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``encoded`` with ``decoded``, the text of its ``piece_ids``."""
+    """``encoded`` with ``decoded``, the text of its ``piece_ids``; a column of that name is replaced."""
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:

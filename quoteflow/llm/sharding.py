@@ -100,12 +100,14 @@ def reshard(ws: Workspace, table: DataFrame, size: Column, shards: int, blocks:
     about ``blocks`` altogether and at least one per file; only their sizes
     reach the driver, which plans the moves. Files that lose a block are
     written anew, others stay. Rows follow their blocks, whatever they hold;
-    an empty table has no rows in any shard.
+    an empty table has no rows in any shard. A column ``shard`` of the table is
+    replaced by the new one.
     """
     spark = table.sparkSession
     per_file = max(1, blocks // max(1, len(table.inputFiles())))
-    placed = table.select("*", F.col(FILE).alias("_file"), F.pmod(F.xxhash64("doc_id"), F.lit(per_file)).cast("int").alias("_block"))
-    sizes = placed.groupBy("_file", "_block").agg(F.sum(size).alias("size")).collect()
+    row = F.struct(*[F.col(f"`{c}`") for c in table.columns if c.lower() != "shard"])
+    placed = table.select(row.alias("row"), size.alias("size"), F.col(FILE).alias("_file"), F.pmod(F.xxhash64("doc_id"), F.lit(per_file)).cast("int").alias("_block"))
+    sizes = placed.groupBy("_file", "_block").agg(F.sum("size").alias("size")).collect()
     names = {f: i for i, f in enumerate(sorted({r["_file"] for r in sizes}))}
     old = {f: i if len(names) <= shards else i * shards // len(names) for f, i in names.items()}
     grouped = defaultdict(list)
@@ -119,10 +121,9 @@ def reshard(ws: Workspace, table: DataFrame, size: Column, shards: int, blocks:
     homes = spark.createDataFrame([(f, i, f in touched) for f, i in old.items()], "_file string, _home int, _touched boolean")
     targets = spark.createDataFrame([(f, b, j) for (f, b), j in moves.items()], "_file string, _block int, _target int")
     known = placed.join(F.broadcast(homes), "_file")
-    columns = [known[c] for c in table.columns]
-    kept = known.where("not _touched").select(*columns, F.col("_home").alias("shard"))
+    kept = known.where("not _touched").select("row.*", F.col("_home").alias("shard"))
     moved = known.where("_touched").join(F.broadcast(targets), ["_file", "_block"], "left")
-    moved = moved.select(*columns, F.coalesce("_target", "_home").alias("shard"))
+    moved = moved.select("row.*", F.coalesce("_target", "_home").alias("shard"))
     path = ws.path("shards")
     moved.write.partitionBy("shard").parquet(path)
     rewritten = spark.read.schema(moved.schema).parquet(path)
@@ -147,7 +148,7 @@ def balanced_shards(spark: SparkSession, base_dir: str, shards: int = 16) -> Dat
     """The shard and slot of every document after the table's files are levelled to equal bytes."""
     ws = Workspace(spark, "sharding")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    layout = reshard(ws, read_documents(spark, base_dir), size, shards)
+    layout = reshard(ws, read_documents(spark, base_dir).select("doc_id", "text"), size, shards)
     text_crc32 = F.crc32(F.coalesce("text", F.lit("")))
     rows = ws.save(layout.rows().select("doc_id", size.alias("size"), text_crc32.alias("text_crc32"), "shard"), "placed")
     return number_rows(rows, "shard", "doc_id").select(

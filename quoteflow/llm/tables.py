@@ -36,5 +36,13 @@ class Workspace:
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def free_name(name: str, df: DataFrame) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")

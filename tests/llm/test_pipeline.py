@@ -1,6 +1,18 @@
 """Stages of the corpus pipeline; all texts are made up for the tests."""
 
-from corpus_pipeline import keep_one_near_copy
+import pytest
+
+from corpus_pipeline import STAGES, keep_one_near_copy, run
+from quoteflow.llm.fuzzy_lines import repeated_lines
+from quoteflow.llm.infilling import infilling_documents
+from quoteflow.llm.language_id import document_languages
+from quoteflow.llm.packing import packed_documents
+from quoteflow.llm.passages import repeated_document_passages
+from quoteflow.llm.secrets import secret_spans
+from quoteflow.llm.sentence_pieces import encoded_documents
+from quoteflow.llm.sharding import balanced_shards
+from quoteflow.llm.simhash import near_duplicate_documents
+from quoteflow.llm.term_prints import edit_robustness
 
 
 def test_one_near_copy_stays_whatever_the_ids(spark):
@@ -8,3 +20,23 @@ def test_one_near_copy_stays_whatever_the_ids(spark):
     rows = [(5, texts[0]), (5, texts[0]), (3, texts[1]), (None, texts[1]), (None, texts[2])]
     kept = keep_one_near_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted(map(tuple, kept), key=str) == [(3, texts[1]), (5, texts[0]), (None, texts[2])]
+
+
+CLASHING = ["row", "_row", "found", "_kinds", "_ids", "lang_pred", "score", "lines", "hash", "shard", "_block", "_file", "size", "piece_ids", "decoded", "component_id", "term", "part", "node"]
+
+
+@pytest.mark.parametrize("texts", [[], ["One text, with password = hunter22 in it.\nA second line.", "One text only.", None, "", "One text only."]])
+def test_whole_run_takes_any_table(spark, tmp_path, texts):
+    rows = [(i, t, "en", 0, *["clash"] * len(CLASHING)) for i, t in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, n_chars long, " + ", ".join(f"{c} string" for c in CLASHING)
+    docs = spark.createDataFrame(rows, schema)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    # The last text loses its only line and is packed as an empty one.
+    assert {r["doc_id"] for r in run(spark, str(tmp_path)).collect()} == ({0, 1, 4} if texts else set())
+    for _, stage in STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns and {r["found"] for r in kept.collect()} <= {"clash"}
+    jobs = [balanced_shards, edit_robustness, encoded_documents, packed_documents, secret_spans, document_languages, near_duplicate_documents]
+    assert all({r["doc_id"] for r in job(spark, str(tmp_path)).collect()} == set(range(len(texts))) for job in jobs)
+    for job in (repeated_lines, repeated_document_passages, infilling_documents):
+        assert {r["doc_id"] for r in job(spark, str(tmp_path)).collect()} <= set(range(len(texts)))
