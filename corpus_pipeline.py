@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.llm.fuzzy_lines import drop_repeated_lines
-from quoteflow.llm.language_id import UNKNOWN, fit_language_model, held_out, identify_language
+from quoteflow.llm.language_id import UNKNOWN, fit_language_model, held_out, language_predictor
 from quoteflow.llm.packing import pack_documents
 from quoteflow.llm.secrets import redact_secrets
 from quoteflow.llm.simhash import simhash_groups
-from quoteflow.llm.tables import Workspace, read_documents
+from quoteflow.llm.tables import Workspace, free_name, read_documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts that are null or without letters go."""
     model = fit_language_model(docs.where(~held_out(F.col("doc_id"))))
-    return identify_language(docs, model).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return docs.where(language_predictor(spark, model)("text")["lang_pred"] != UNKNOWN)
 
 
 def keep_first_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +32,12 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     The one with the smallest doc_id stays. Rows have keys of their own here,
     so that repeated and missing ids neither keep copies nor lose documents.
     """
-    ws = Workspace(spark, "near-copies")
-    rows = ws.save(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = simhash_groups(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, distance=3)
-    placed = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = placed.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    ws, row = Workspace(spark, "near-copies"), free_name("row", docs)
+    rows = ws.save(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = simhash_groups(rows.select(F.col(row).alias("doc_id"), "text"), shingle=3, distance=3)
+    placed = groups.select(F.col("doc_id").alias(row), "component_id").join(rows.select(row, "doc_id"), row)
+    first = placed.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.col(row).alias("row"))).alias("first"))
+    return rows.join(first.select(F.col("first.row").alias(row)), row, "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
