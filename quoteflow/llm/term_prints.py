@@ -25,26 +25,31 @@ def lexicon(docs: DataFrame, least: int, most_share: float) -> DataFrame:
 
 
 def subset_prints(texts: DataFrame, terms: DataFrame) -> DataFrame:
-    """(doc_id, version, prints): a hash for every lexicon subset with terms of the text.
+    """(doc_id, prints, edited_prints): a hash for every lexicon subset with terms of the text.
 
-    ``texts`` has rows (doc_id, versions, terms), versions being 1, 2 or, for
-    terms that both versions of a document hold, 3. Every term in the band
+    ``texts`` has rows (doc_id, versions, terms), versions being 1 for the text,
+    2 for its edited form or, for terms that both hold, 3. Every term in the band
     belongs to one subset, whatever text it stands in, and a subset's print is
     made of all terms that the text has in it. A text without terms in the
     band is signed by all its terms, and one without any term gets no row.
     """
-    known = texts.select("doc_id", "versions", F.explode("terms").alias("term")).join(terms.withColumn("in_band", F.lit(True)), "term", "left")
-    held = known.groupBy("doc_id").agg(F.collect_list(F.struct("term", "versions", F.isnotnull("in_band").alias("in_band"))).alias("held"))
+    listed = texts.select("doc_id", "versions", F.explode("terms").alias("term"))
+    # Dealt by document once; both steps below work where the terms then are.
+    known = listed.join(terms.withColumn("in_band", F.lit(True)), "term", "left").repartition("doc_id")
+    subset = F.pmod(F.shiftright("term", 41), F.lit(SUBSETS)).alias("subset")
+    uses = {f"{kind}{v}": (v, kind) for v in (1, 2) for kind in ("band", "every")}
 
-    def used(version: int) -> Column:
-        every = F.filter("held", lambda x: x["versions"].bitwiseAND(version) != 0)
-        band = F.filter(every, lambda x: x["in_band"])
-        return F.struct(F.lit(version).alias("version"), F.when(F.size(band) > 0, band).otherwise(every)["term"].alias("terms"))
+    def mixed(version: int, kind: str) -> Column:
+        used = F.col("versions").bitwiseAND(version) != 0
+        return F.bit_xor(F.when(used & F.isnotnull("in_band") if kind == "band" else used, F.xxhash64("term")))
 
-    placed = held.select("doc_id", F.explode(F.array(used(1), used(2))).alias("text")).select("doc_id", "text.version", F.explode("text.terms").alias("term"))
-    subset = F.pmod(F.shiftright("term", 41), F.lit(SUBSETS)).alias("subset")
-    prints = placed.groupBy("doc_id", "version", subset).agg(F.bit_xor(F.xxhash64("term")).alias("terms"))
-    return prints.groupBy("doc_id", "version").agg(F.array_sort(F.collect_set(F.hash("subset", "terms"))).alias("prints"))
+    mixes = known.groupBy("doc_id", subset).agg(*[mixed(*use).alias(name) for name, use in uses.items()])
+    prints = mixes.groupBy("doc_id").agg(*[F.collect_set(F.when(F.isnotnull(n), F.hash("subset", n))).alias(n) for n in uses])
+
+    def chosen(version: int) -> Column:
+        return F.array_sort(F.when(F.size(f"band{version}") > 0, F.col(f"band{version}")).otherwise(F.col(f"every{version}")))
+
+    return prints.select("doc_id", chosen(1).alias("prints"), chosen(2).alias("edited_prints"))
 
 
 def likeness(a: str, b: str) -> Column:
@@ -106,15 +111,14 @@ def edit_robustness(spark: SparkSession, base_dir: str) -> DataFrame:
     hashed = ws.save(hashed.select("doc_id", "n_chars", "next_id", "edited_sha256", F.array(*sides).alias("sides")), "terms")
     versions = hashed.select("doc_id", F.posexplode("sides").alias("side", "terms")).select("doc_id", (F.col("side") + 1).alias("versions"), "terms")
     prints = ws.save(subset_prints(versions, lexicon(docs, 2, 0.05)), "prints")
-    own, changed = (prints.where(F.col("version") == v).select("doc_id", F.col("prints").alias(name)) for v, name in enumerate(("own", "changed"), 1))
-    following = own.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following"))
-    joined = hashed.join(own, "doc_id", "left").join(changed, "doc_id", "left").join(following, "next_id", "left")
+    following = prints.select(F.col("doc_id").alias("next_id"), F.col("prints").alias("following"))
+    joined = hashed.join(prints, "doc_id", "left").join(following, "next_id", "left")
     return joined.select(
         "doc_id",
         F.col("n_chars").cast("long").alias("n_chars"),
         "edited_sha256",
-        print_text("own").alias("fingerprint"),
-        print_text("changed").alias("edited_fingerprint"),
-        likeness("own", "changed").alias("near_edited"),
-        likeness("own", "following").alias("near_next"),
+        print_text("prints").alias("fingerprint"),
+        print_text("edited_prints").alias("edited_fingerprint"),
+        likeness("prints", "edited_prints").alias("near_edited"),
+        likeness("prints", "following").alias("near_next"),
     )
