@@ -110,7 +110,9 @@ def edit_robustness(spark: SparkSession, base_dir: str) -> DataFrame:
     sides = F.array_except("a", "b"), F.array_except("b", "a"), F.array_intersect("a", "b")
     hashed = ws.save(hashed.select("doc_id", "n_chars", "next_id", "edited_sha256", F.array(*sides).alias("sides")), "terms")
     versions = hashed.select("doc_id", F.posexplode("sides").alias("side", "terms")).select("doc_id", (F.col("side") + 1).alias("versions"), "terms")
-    prints = ws.save(subset_prints(versions, lexicon(docs, 2, 0.05)), "prints")
+    # Saved, the lexicon has a known size: Spark sends a small one to all tasks and deals a large one by term.
+    band = ws.save(lexicon(docs, 2, 0.05), "lexicon")
+    prints = ws.save(subset_prints(versions, band), "prints")
     following = prints.select(F.col("doc_id").alias("next_id"), F.col("prints").alias("following"))
     joined = hashed.join(prints, "doc_id", "left").join(following, "next_id", "left")
     return joined.select(
