@@ -4,9 +4,9 @@ before the probe time.
 Spark has no as-of join, and a range join within a key would pair every probe
 with every earlier fact. Instead, probes and facts are unioned and scanned in
 time order: each probe takes the last fact seen. The scan runs per (key, time
-bucket), so a hot key is spread over many tasks, and a probe whose bucket has
-no earlier fact takes the last fact of the nearest earlier bucket from a
-(key, bucket) summary table.
+slice), slices holding about equally many rows, so a hot key is spread over
+many tasks. A probe whose slice has no earlier fact takes the last fact of the
+nearest earlier slice from a (key, slice) summary table.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteflow.operators.sequence import SLICE, with_slices
 from quoteflow.session import materialize
 
-_KEY, _T, _KIND, _FACT, _BUCKET = "_asof_key", "_asof_t", "_asof_kind", "_asof_fact", "_asof_bucket"
+_KEY, _T, _KIND, _FACT = "_asof_key", "_asof_t", "_asof_kind", "_asof_fact"
 
 
 def asof_lookup(
@@ -31,7 +32,7 @@ def asof_lookup(
     fact_rank: Sequence[str],
     fact_values: Sequence[str],
     alias: str = "match",
-    bucket_ms: int = 86_400_000,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add struct column ``alias`` to ``probes``: ``fact_time`` and ``fact_values``
     of the fact with the same key and the largest time not after the probe
@@ -63,22 +64,22 @@ def asof_lookup(
         F.lit(None).cast(fact_type).alias(_FACT),
         probe_struct.alias("_probe"),
     )
-    # Written once to the shared checkpoint folder: the scan and the bucket
-    # summary both read it, so the inputs' upstream work runs once.
-    both = materialize(fact_rows.unionByName(probe_rows).withColumn(_BUCKET, F.floor(F.col(_T) / F.lit(bucket_ms))))
+    # Written once to the shared checkpoint folder: the cuts, the scan and the
+    # summary all read it, so the inputs' upstream work runs once.
+    both = with_slices(materialize(fact_rows.unionByName(probe_rows)), _T, slices)
     # Facts sort before probes at the same time, so a fact at the probe time matches.
-    w_row = (Window.partitionBy(_KEY, _BUCKET).orderBy(_T, _KIND)
+    w_row = (Window.partitionBy(_KEY, SLICE).orderBy(_T, _KIND)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    scanned = both.withColumn("_in_bucket", F.max(_FACT).over(w_row))
-    # The per-bucket summary is taken from the scan's output, already
-    # partitioned by (key, bucket), so the input is shuffled and read once.
+    scanned = both.withColumn("_in_slice", F.max(_FACT).over(w_row))
+    # The per-slice summary is taken from the scan's output, already
+    # partitioned by (key, slice), so the input is shuffled and read once.
     # max(struct) orders by time first, then rank: the latest fact wins.
-    summary = scanned.groupBy(_KEY, _BUCKET).agg(F.max("_in_bucket").alias("_bucket_last"))
-    w_b = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(_KEY, _BUCKET, F.max("_bucket_last").over(w_b).alias("_before"))
+    summary = scanned.groupBy(_KEY, SLICE).agg(F.max("_in_slice").alias("_slice_last"))
+    w_s = Window.partitionBy(_KEY).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(_KEY, SLICE, F.max("_slice_last").over(w_s).alias("_before"))
     matched = (scanned.where(F.col(_KIND) == 1)
-               .join(carry, [_KEY, _BUCKET], "left")
-               .select("_probe", F.coalesce("_in_bucket", "_before").alias("_m")))
+               .join(carry, [_KEY, SLICE], "left")
+               .select("_probe", F.coalesce("_in_slice", "_before").alias("_m")))
     out_fields = [fact_time, *fact_values]
     return matched.select(
         *[F.col("_probe").getField(c).alias(c) for c in probe_cols],

@@ -27,14 +27,13 @@ def reconciliation(decoded: DataFrame, feed: str) -> DataFrame:
             .select(F.lit(feed).alias("feed"), "day", "records", "accepted", *REJECT_REASONS))
 
 
-def late_rows(accepted: DataFrame, late_ms: int = 60_000, bucket_offsets: int = 50_000) -> DataFrame:
+def late_rows(accepted: DataFrame, late_ms: int = 60_000) -> DataFrame:
     """Per partition, in offset order: how far each row's quote time trails the
     newest quote time at smaller offsets. A topic partition can hold a large
     share of all records, so the running maximum is computed per (partition,
     offset range) and carried across ranges from a small summary."""
     rows = accepted.dropDuplicates(list(POSITION)).select(*POSITION, "ts")
-    bucket = F.floor(F.col("kafka_offset") / F.lit(bucket_offsets))
-    run = running_max_before(rows, ["kafka_partition"], ["kafka_offset"], "ts", bucket, "_newest_before")
+    run = running_max_before(rows, ["kafka_partition"], ["kafka_offset"], "ts", "_newest_before")
     lag = F.greatest(F.coalesce(F.col("_newest_before") - F.col("ts"), F.lit(0)), F.lit(0))
     return (run.withColumn("_lag", lag)
             .groupBy("kafka_partition")

@@ -11,7 +11,7 @@ from quoteflow.feeds import FLOOR
 from quoteflow.functions import utc_date_of_millis
 from quoteflow.operators.asof import asof_lookup
 from quoteflow.operators.quotes import POSITION
-from quoteflow.operators.sequence import day_bucket, previous_in_order
+from quoteflow.operators.sequence import previous_in_order
 from quoteflow.session import materialize
 
 DAY_MS = 86_400_000
@@ -59,13 +59,13 @@ def collection_history(rows: DataFrame) -> DataFrame:
     and contract address: one row per period of unchanged values.
 
     The change test needs the previous snapshot of the same slug; it comes from
-    a per-(slug, day) scan so a busy collection is spread over tasks. Only
+    a scan in slices of the time so a busy collection is spread over tasks. Only
     change rows, a small table, are then numbered per slug.
     """
     attrs = ["nft_name", "nft_nativepaymentasset", "nft_hash_addr"]
     base = (rows.where(F.col("nft_slug").isNotNull() & F.col("ts").isNotNull())
             .select("nft_slug", "ts", *POSITION, *attrs))
-    with_prev = previous_in_order(base, ["nft_slug"], ["ts", *POSITION], attrs, day_bucket(F.col("ts")))
+    with_prev = previous_in_order(base, ["nft_slug"], ["ts", *POSITION], attrs)
     first = F.col("prev_ts").isNull()
     changed = F.lit(False)
     for a in attrs:
@@ -192,8 +192,7 @@ def recompute_changes(rows: DataFrame, horizons: dict[str, int] | None = None) -
     out = snaps
     for name, ms in horizons.items():
         probes = out.withColumn("_probe_ts", F.col("ts") - F.lit(ms))
-        m = asof_lookup(probes, "nft_slug", "_probe_ts", facts, "nft_slug", "ref_ts", [], ["ref_floor"],
-                        alias="_r", bucket_ms=ms)
+        m = asof_lookup(probes, "nft_slug", "_probe_ts", facts, "nft_slug", "ref_ts", [], ["ref_floor"], alias="_r")
         # A reference floor of 0 gives null, not a division error.
         change = F.try_divide(F.col("nft_floorprice"), F.col("_r.ref_floor")) - 1
         out = m.withColumn(f"recomputed_{name}", change).drop("_r", "_probe_ts")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.operators.quotes import POSITION
-from quoteflow.operators.sequence import day_bucket, previous_in_order
+from quoteflow.operators.sequence import previous_in_order
+from quoteflow.session import materialize
 
 MAD_TO_SIGMA = 1.4826   # MAD of a normal distribution times this is its standard deviation
 
@@ -16,7 +17,7 @@ MAD_TO_SIGMA = 1.4826   # MAD of a normal distribution times this is its standar
 def tick_returns(quotes: DataFrame) -> DataFrame:
     """Each usable quote with the log return from the token's previous quote."""
     narrow = quotes.select("token_symbol", *POSITION, "ts", "coin2usd")
-    prev = previous_in_order(narrow, ["token_symbol"], ["ts", *POSITION], ["coin2usd"], day_bucket(F.col("ts")))
+    prev = previous_in_order(narrow, ["token_symbol"], ["ts", *POSITION], ["coin2usd"])
     return prev.withColumn("log_return", F.log(F.col("coin2usd") / F.col("prev_coin2usd")))
 
 
@@ -75,27 +76,26 @@ def return_clusters(bars: DataFrame, k: int = 4, min_returns: int = 10, seed: in
     scaled to unit length, so the squared distance of two tokens is
     2 - 2 * their correlation (missing minutes count as 0). Lloyd iterations
     (Spark ML k-means) repeat until no centre moves, i.e. assignments settle.
-    A token's series has at most one entry per minute of the span.
+    A token's series has at most one entry per minute of the span. Tokens with
+    fewer than ``min_returns`` returns, or with equal ones, have no such series:
+    their cluster is null.
     """
     w = Window.partitionBy("token_symbol").orderBy("minute")
-    rets = (bars.select("token_symbol", "minute", F.log(F.col("close") / F.lag("close").over(w)).alias("r"))
-            .where(F.col("r").isNotNull()))
-    stats = rets.groupBy("token_symbol").agg(F.count("*").alias("returns"), F.avg("r").alias("_mu"),
-                                             F.stddev_pop("r").alias("_sd"))
+    rets = materialize(bars.select("token_symbol", "minute", F.log(F.col("close") / F.lag("close").over(w)).alias("r")))
+    stats = materialize(rets.groupBy("token_symbol").agg(F.count("r").alias("returns"), F.avg("r").alias("_mu"),
+                                                         F.stddev_pop("r").alias("_sd")))
     keep = stats.where((F.col("returns") >= min_returns) & (F.col("_sd") > 0))
-    origin = rets.agg(F.min("minute").alias("o"), F.max("minute").alias("e")).first()
-    if origin["o"] is None:
-        return keep.select("token_symbol", F.lit(None).cast("int").alias("cluster"), "returns").limit(0)
-    o_sec = int(origin["o"].timestamp())
-    size = int((origin["e"].timestamp() - o_sec) // 60) + 1
-    z = (rets.join(keep, ["token_symbol"], "inner")
-         .select("token_symbol", ((F.unix_seconds("minute") - o_sec) / 60).cast("int").alias("idx"),
+    n_tokens = keep.count()
+    if n_tokens < 2:
+        alone = (F.col("returns") >= min_returns) & (F.col("_sd") > 0)
+        return stats.select("token_symbol", F.when(alone, 0).alias("cluster"), "returns")
+    span = rets.agg(F.min(F.unix_seconds("minute")), F.max(F.unix_seconds("minute"))).first()
+    size = (span[1] - span[0]) // 60 + 1
+    z = (rets.where(F.col("r").isNotNull()).join(keep, ["token_symbol"], "inner")
+         .select("token_symbol", ((F.unix_seconds("minute") - span[0]) / 60).cast("int").alias("idx"),
                  ((F.col("r") - F.col("_mu")) / F.col("_sd") / F.sqrt(F.col("returns"))).alias("z")))
     vectors = (z.groupBy("token_symbol").agg(F.collect_list(F.struct("idx", "z")).alias("_e"))
                .select("token_symbol", _to_sparse(F.lit(size), "_e").alias("features")))
-    n_tokens = keep.count()
-    if n_tokens < 2:
-        return keep.select("token_symbol", F.lit(0).alias("cluster"), "returns")
     model = KMeans(k=min(k, n_tokens), seed=seed, maxIter=max_iter, tol=0.0).fit(vectors)
     assigned = model.transform(vectors).select("token_symbol", F.col("prediction").cast("int").alias("cluster"))
-    return assigned.join(keep.select("token_symbol", "returns"), ["token_symbol"], "inner")
+    return stats.join(assigned, "token_symbol", "left").select("token_symbol", "cluster", "returns")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteflow.functions import utc_date_of_millis, utc_floor_millis
-from quoteflow.operators.sequence import day_bucket, previous_in_order
+from quoteflow.operators.sequence import SLICE, previous_in_order, with_slices
 from quoteflow.session import materialize
 
 POSITION = ("kafka_partition", "kafka_offset")
@@ -162,9 +162,9 @@ def reference_prices(rows: DataFrame, unify: Callable[[str], Column]) -> DataFra
 
 def price_jumps(quotes: DataFrame, factor: float = 1.5) -> DataFrame:
     """Consecutive quotes of a token whose USD price moves up or down by more
-    than ``factor``. The previous quote comes from a per-(token, day) scan."""
+    than ``factor``. The previous quote comes from a scan in slices of the time."""
     narrow = quotes.select("token_symbol", *POSITION, "ts", "coin2usd")
-    with_prev = previous_in_order(narrow, ["token_symbol"], ["ts", *POSITION], ["coin2usd"], day_bucket(F.col("ts")))
+    with_prev = previous_in_order(narrow, ["token_symbol"], ["ts", *POSITION], ["coin2usd"])
     ratio = F.col("coin2usd") / F.col("prev_coin2usd")
     return (with_prev.where(F.col("prev_coin2usd").isNotNull()
                             & ((F.col("coin2usd") > F.col("prev_coin2usd") * factor)
@@ -176,37 +176,36 @@ def price_jumps(quotes: DataFrame, factor: float = 1.5) -> DataFrame:
 def feed_gaps(rows: DataFrame, gap_ms: int = 900_000) -> DataFrame:
     """Stretches longer than ``gap_ms`` between consecutive distinct quote times of a token."""
     times = rows.where(F.col("token_symbol").isNotNull() & F.col("ts").isNotNull()).select("token_symbol", "ts").distinct()
-    with_prev = previous_in_order(times, ["token_symbol"], ["ts"], [], day_bucket(F.col("ts")))
+    with_prev = previous_in_order(times, ["token_symbol"], ["ts"], [])
     return (with_prev.where(F.col("prev_ts").isNotNull() & (F.col("ts") - F.col("prev_ts") > gap_ms))
             .select("token_symbol", F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"),
                     (F.col("ts") - F.col("prev_ts")).alias("gap_ms")))
 
 
-def ewma(quotes: DataFrame, alpha: float = 0.1, bucket_ms: int = 86_400_000,
+def ewma(quotes: DataFrame, alpha: float = 0.1, slices: int | None = None,
          partitions: int | None = None) -> DataFrame:
     """Exponentially smoothed price per token in (ts, partition, offset) order:
     s_1 = p_1, s_k = alpha * p_k + (1 - alpha) * s_(k-1).
 
-    The recurrence is linear, so it is split by (token, time bucket). Rows are
-    hash-partitioned by (token, bucket), so a hot token is spread over its
-    buckets, and sorted; one vectorised pass per partition (``mapInPandas``)
-    smooths each bucket from 0 and counts its rows. A second pass over the
-    small (token, bucket) summary gives each bucket's starting value, and
-    s = local + (1 - alpha)^j * start, j being the row's index in its bucket.
+    The recurrence is linear, so it is split by (token, time slice). Rows are
+    hash-partitioned by (token, slice), so a hot token is spread over its
+    slices, and sorted; one vectorised pass per partition (``mapInPandas``)
+    smooths each slice from 0 and counts its rows. A second pass over the
+    small (token, slice) summary gives each slice's starting value, and
+    s = local + (1 - alpha)^j * start, j being the row's index in its slice.
     """
     decay = 1.0 - alpha
     n_parts = partitions or quotes.sparkSession.sparkContext.defaultParallelism
-    staged = quotes.select("token_symbol", *POSITION, "ts", "coin2usd",
-                           F.floor(F.col("ts") / bucket_ms).cast("long").alias("_bucket"))
-    ordered = (staged.repartition(n_parts, "token_symbol", "_bucket")
-               .sortWithinPartitions("token_symbol", "_bucket", "ts", *POSITION))
+    staged = with_slices(materialize(quotes.select("token_symbol", *POSITION, "ts", "coin2usd")), "ts", slices)
+    ordered = (staged.repartition(n_parts, "token_symbol", SLICE)
+               .sortWithinPartitions("token_symbol", SLICE, "ts", *POSITION))
     local_schema = ("token_symbol string, kafka_partition int, kafka_offset long, ts long, "
-                    "coin2usd double, _bucket long, _local double, _j long")
+                    "coin2usd double, _slice int, _local double, _j long")
 
     def smooth(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, acc, j = None, 0.0, 0
         for pdf in batches:
-            toks, bks, prices = pdf["token_symbol"].tolist(), pdf["_bucket"].tolist(), pdf["coin2usd"].tolist()
+            toks, bks, prices = pdf["token_symbol"].tolist(), pdf[SLICE].tolist(), pdf["coin2usd"].tolist()
             local, idx = [0.0] * len(prices), [0] * len(prices)
             for i, (t, b, p) in enumerate(zip(toks, bks, prices)):
                 if (t, b) != key:
@@ -218,12 +217,12 @@ def ewma(quotes: DataFrame, alpha: float = 0.1, bucket_ms: int = 86_400_000,
 
     # Read twice below (summary and final join): materialise once.
     local = materialize(ordered.mapInPandas(smooth, local_schema))
-    summary = local.groupBy("token_symbol", "_bucket").agg(
+    summary = local.groupBy("token_symbol", SLICE).agg(
         F.max(F.struct("_j", "_local")).alias("_end"),
         F.min(F.struct("ts", *POSITION, "coin2usd")).alias("_first"))
-    flat = (summary.select("token_symbol", "_bucket", F.col("_end._j").alias("_n"),
+    flat = (summary.select("token_symbol", SLICE, F.col("_end._j").alias("_n"),
                            F.col("_end._local").alias("_end_local"), F.col("_first.coin2usd").alias("_first_usd"))
-            .repartition(n_parts, "token_symbol").sortWithinPartitions("token_symbol", "_bucket"))
+            .repartition(n_parts, "token_symbol").sortWithinPartitions("token_symbol", SLICE))
 
     def carry(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tok, start = None, 0.0
@@ -235,10 +234,10 @@ def ewma(quotes: DataFrame, alpha: float = 0.1, bucket_ms: int = 86_400_000,
                     tok, start = t, first   # s_0 = p_1 makes s_1 = p_1
                 starts.append(start)
                 start = end + decay ** n * start
-            yield pd.DataFrame({"token_symbol": pdf["token_symbol"], "_bucket": pdf["_bucket"], "_start": starts})
+            yield pd.DataFrame({"token_symbol": pdf["token_symbol"], SLICE: pdf[SLICE], "_start": starts})
 
-    starts = flat.mapInPandas(carry, "token_symbol string, _bucket long, _start double")
-    return (local.join(starts, ["token_symbol", "_bucket"], "inner")
+    starts = flat.mapInPandas(carry, "token_symbol string, _slice int, _start double")
+    return (local.join(starts, ["token_symbol", SLICE], "inner")
             .select("token_symbol", *POSITION, "ts", "coin2usd",
                     (F.col("_local") + F.pow(F.lit(decay), F.col("_j")) * F.col("_start")).alias("ewma")))
 

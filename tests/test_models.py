@@ -53,8 +53,11 @@ def test_clusters_recover_co_moving_groups(spark):
         for m in range(600):
             price *= math.exp(drivers[g][m] + rnd.gauss(0, 0.002))
             rows.append((tok, pd.Timestamp(BASE_TS + m * 60_000, unit="ms").to_pydatetime(), price))
+    start = pd.Timestamp(BASE_TS, unit="ms").to_pydatetime()
+    rows += [("few", start, 1.0), ("flat", start, 2.0), *[("flat", start + pd.Timedelta(minutes=m), 2.0) for m in range(1, 30)]]
     bars = spark.createDataFrame(rows, "token_symbol string, minute timestamp, close double")
     got = return_clusters(bars, k=2).toPandas().set_index("token_symbol").cluster
+    assert len(got) == 8 and got[["few", "flat"]].isna().all()
     assert got["A1"] == got["A2"] == got["A3"]
     assert got["B1"] == got["B2"] == got["B3"]
     assert got["A1"] != got["B1"]
