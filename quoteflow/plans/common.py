@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quoteflow.feeds import COIN, FLOOR, FeedSpec
 from quoteflow.operators.ingest import accepted_rows, decode_feed
@@ -15,7 +14,7 @@ TOPIC_TABLES = {"coin": "coin_msgs", "floor": "floor_msgs"}
 
 
 def topic_records(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
-    """The landed topic of ``feed``, spread over the cluster's cores if small."""
+    """The landed topic of ``feed``, dealt to more tasks if the session asks for it."""
     return spread(read_table(spark, base_dir, TOPIC_TABLES[feed]), POSITION)
 
 
@@ -43,8 +42,3 @@ def floor_accepted(spark: SparkSession, base_dir: str, keep=POSITION) -> DataFra
 
 def coin_usable(spark: SparkSession, base_dir: str) -> DataFrame:
     return usable_quotes(coin_accepted(spark, base_dir))
-
-
-def with_day_of_kafka_time(df: DataFrame) -> DataFrame:
-    from quoteflow.functions import utc_date_of_timestamp
-    return df.withColumn("day", utc_date_of_timestamp(F.col("kafka_time")))

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+INPUT_TASKS = "quoteflow.inputTasks"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -31,24 +33,16 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame, keys: Sequence[str] = (), min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch input that arrives in fewer splits than the cluster has cores.
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A batch input dealt to as many tasks as the session setting ``quoteflow.inputTasks`` says; as it is without one.
 
-    JSON decoding is CPU-bound, so a landed table stored as one large row group
-    would otherwise be decoded by a single task. Inputs that already arrive in
-    enough splits (any large table) are returned unchanged, with no shuffle.
-    Rows are hash-partitioned on ``keys`` (their source position), which is
-    deterministic on retry without the sort a round-robin split needs.
+    JSON decoding is CPU-bound, and a table that was landed as one row group
+    is read, and so decoded, by a single task. Set it for such inputs only:
+    all raw rows are shuffled then. They are hash-partitioned on ``keys`` (their source position),
+    which gives the same parts when a task is repeated.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    if keys:
-        return df.repartition(target, *keys)
-    return df.repartition(target)
+    tasks = df.sparkSession.conf.get(INPUT_TASKS, None)
+    return df if df.isStreaming or not tasks else df.repartition(int(tasks), *keys)
 
 
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:

@@ -137,9 +137,9 @@ def test_zero_price_audit(spark, base, coin):
 
 
 def test_symbol_key_and_time_audits(spark, base, coin):
-    mism = audits.kafka_key_mismatch(spark, base).toPandas()
     exp = coin[coin.msg_key.notna() & (coin.token_symbol.isna() | (coin.msg_key != coin.token_symbol))]
-    assert len(mism) == len(exp)
+    assert len(exp)
+    assert_same_rows(audits.kafka_key_mismatch(spark, base), exp[[*POS, "msg_key", "token_symbol"]])
     anomalies = audits.time_text_anomalies(spark, base).toPandas()
     regular = coin.web_time.str.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d")
     utc = pd.to_datetime(coin.ts, unit="ms")
@@ -206,14 +206,31 @@ def test_distinct_and_heavy_hitters(spark, base, coin):
 
 
 def test_coverage_spread_volatility(spark, base, coin):
-    cov = analytics.hourly_token_coverage(spark, base).toPandas()
-    assert cov.rows.sum() == len(coin)
-    spread = analytics.cross_source_spread(spark, base).toPandas()
-    assert (spread.sources >= 2).all() and (spread.high >= spread.low).all()
+    hours = coin.assign(hour=pd.to_datetime(coin.ts // 3_600_000 * 3_600_000, unit="ms")).groupby("hour")
+    exp = hours.agg(rows=("ts", "size"), tokens=("token_symbol", "nunique"), sources=("data_source", "nunique")).reset_index()
+    assert_same_rows(analytics.hourly_token_coverage(spark, base), exp)
     vol = analytics.coin_volatility_daily(spark, base).toPandas()
     assert (vol.returns >= 2).all() and (vol.volatility >= 0).all()
     u = usable(coin)
-    assert set(spread.token_symbol) <= set(u.token_symbol)
+    u = u.assign(minute=pd.to_datetime(u.ts // 60_000 * 60_000, unit="ms"))
+    means = u.groupby(["token_symbol", "minute", "data_source"]).coin2usd.mean().reset_index()
+    exp = means.groupby(["token_symbol", "minute"]).coin2usd.agg(sources="size", low="min", high="max").reset_index()
+    exp = exp[exp.sources >= 2].assign(spread=lambda x: (x.high - x.low) / x.low)
+    assert len(exp)
+    assert_same_rows(analytics.cross_source_spread(spark, base), exp)
+
+
+def test_arrival_delays(spark, base, coin):
+    delay = (coin.kafka_time - pd.Timestamp(0)) // pd.Timedelta(milliseconds=1) - coin.ts
+    groups = {k: sorted(g) for k, g in delay.groupby([coin.data_source.fillna("<null>"), coin.kafka_time.dt.date])}
+    got = analytics.arrival_delay_quantiles(spark, base).toPandas()
+    assert len(got) == len(groups)
+    for r in got.itertuples():
+        delays = groups["<null>" if pd.isna(r.data_source) else r.data_source, r.day]
+        assert r.rows == len(delays)
+        for share, value in ((50, r.p50), (95, r.p95), (99, r.p99)):
+            target = math.ceil(share * len(delays) / 100)
+            assert min(abs(i - target) for i, d in enumerate(delays, 1) if d == value) <= 0.01 * len(delays)
 
 
 def test_schema_drift(spark, base, coin):

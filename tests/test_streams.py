@@ -6,14 +6,17 @@ import shutil
 import tempfile
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from quoteflow.feeds import COIN
 from quoteflow.plans import analytics, floor, ingest, positions, streams
+from quoteflow.plans.common import coin_accepted
 from quoteflow.session import new_work_dir
 from quoteflow.streaming.common import landed_topic_stream, read_upsert_log, run_until_caught_up
 from quoteflow.streaming.jobs import counts_writer, ingest_writer
+from tests.brute import ohlc, usable
 from tests.frames import assert_same_rows
 
 
@@ -124,3 +127,13 @@ def test_republished_values_decode_to_rows(spark, sf001):
 
 def test_landed_topic_reads_as_stream(spark, sf001):
     assert landed_topic_stream(spark, sf001, "coin_msgs").isStreaming
+
+
+def test_final_bars_equal_a_plain_computation(spark, sf001):
+    quotes = coin_accepted(spark, sf001).toPandas()
+    bars = ohlc(quotes)
+    # Read in one batch, no quote is late; minutes within ten minutes of the newest quote aren't final yet.
+    newest = pd.Timestamp(usable(quotes).ts.max(), unit="ms")
+    final = bars[pd.to_datetime(bars.minute) + pd.Timedelta(minutes=1) <= newest - pd.Timedelta(minutes=10)]
+    assert 0 < len(final) < len(bars)
+    assert_same_rows(streams.coin_stream_bars_watermarked(spark, sf001), final)
