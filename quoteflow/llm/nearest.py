@@ -50,8 +50,9 @@ def search_block(index: DataFrame, queries: pd.DataFrame, dims: int, k: int, spr
     """The best ``k`` of every index partition for each query, by exact cosine.
 
     A code estimates a cosine with an error of ``spread`` standard bounds at
-    most; a vector is reranked if its estimate plus the bound reaches the
-    k-th best score so far.
+    most. The vectors that look nearest by their codes are scored exactly
+    first; another is reranked only if its estimate plus the bound reaches the
+    k-th best score found.
     """
     ids = queries["vec_id"].to_numpy()
     asked = np.stack(queries["vector"].to_numpy()).astype(float)
@@ -68,9 +69,20 @@ def search_block(index: DataFrame, queries: pd.DataFrame, dims: int, k: int, spr
                 signs = np.unpackbits(np.frombuffer(b"".join(block["code"]), np.uint8).reshape(len(block), -1), axis=1, count=dims) * 2.0 - 1
                 estimate = signs @ turned / aligned
                 bound = spread * np.sqrt(np.maximum(0, 1 - aligned**2) / (dims - 1 or 1)) / aligned
-                floor = np.maximum(scores[:, -1], np.partition(estimate - bound, -min(k + 1, len(block)), axis=0)[-min(k + 1, len(block))] if len(block) > k else -np.inf)
-                row, query = np.nonzero((estimate + bound >= floor - 1e-9) & (own_ids[:, None] != ids))
-                exact = np.einsum("ij,ij->i", own[row], asked[query]) / (np.linalg.norm(own, axis=1)[row] * lengths[query])
+                estimate[own_ids[:, None] == ids] = -np.inf
+                sizes = np.linalg.norm(own, axis=1)
+
+                def cosines(row: np.ndarray, query: np.ndarray) -> np.ndarray:
+                    return np.einsum("ij,ij->i", own[row], asked[query]) / (sizes[row] * lengths[query])
+
+                lead = np.argpartition(-estimate, min(4 * k, len(block)) - 1, axis=0)[: 4 * k]
+                every = np.broadcast_to(np.arange(len(ids)), lead.shape)
+                known = np.where(np.isneginf(estimate[lead, every]), -np.inf, cosines(lead.reshape(-1), every.reshape(-1)).reshape(lead.shape))
+                floor = np.maximum(scores[:, -1], np.sort(known, axis=0)[-k] if len(lead) >= k else -np.inf)
+                near = estimate + bound >= floor - 1e-9
+                near[lead, every] = True
+                row, query = np.nonzero(near & ~np.isneginf(estimate))
+                exact = cosines(row, query)
                 best = pd.DataFrame({"q": np.concatenate([query, np.repeat(np.arange(len(ids)), k)]), "s": np.concatenate([exact, scores.reshape(-1)]), "i": np.concatenate([own_ids[row], found.reshape(-1)])})
                 best = best.sort_values(["q", "s", "i"], ascending=[True, False, True])
                 best = best[best.groupby("q").cumcount() < k]
