@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quoteflow.operators.quotes import POSITION
 from quoteflow.operators.sequence import previous_in_order
-from quoteflow.session import materialize
+from quoteflow.session import materialize, new_work_dir
 
 MAD_TO_SIGMA = 1.4826   # MAD of a normal distribution times this is its standard deviation
 
@@ -61,10 +62,19 @@ def tick_anomalies(quotes: DataFrame, train_fraction: float = 0.5, threshold: fl
     return score_ticks(rets, model, threshold).withColumn("in_training", F.col("ts") <= F.lit(split))
 
 
-@F.udf(VectorUDT())
-def _to_sparse(size, entries):
-    items = sorted((int(e["idx"]), float(e["z"])) for e in entries)
-    return SparseVector(int(size), [i for i, _ in items], [v for _, v in items])
+def sparse_vectors(entries: DataFrame, key: str, size: int) -> DataFrame:
+    """(``key``, features): one sparse vector of length ``size`` per key, from rows (``key``, idx, z).
+
+    The vectors are saved in the form in which Spark stores them and read back
+    as vectors, so that no series passes through Python.
+    """
+    series = entries.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("idx", "z"))).alias("_e"))
+    vector = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(size).cast("int").alias("size"),
+                      F.col("_e.idx").alias("indices"), F.col("_e.z").alias("values"))
+    path = new_work_dir(entries.sparkSession, "vectors")
+    series.select(key, vector.alias("features")).write.parquet(path)
+    schema = StructType([entries.schema[key], StructField("features", VectorUDT())])
+    return entries.sparkSession.read.schema(schema).parquet(path)
 
 
 def return_clusters(bars: DataFrame, k: int = 4, min_returns: int = 10, seed: int = 7,
@@ -94,8 +104,7 @@ def return_clusters(bars: DataFrame, k: int = 4, min_returns: int = 10, seed: in
     z = (rets.where(F.col("r").isNotNull()).join(keep, ["token_symbol"], "inner")
          .select("token_symbol", ((F.unix_seconds("minute") - span[0]) / 60).cast("int").alias("idx"),
                  ((F.col("r") - F.col("_mu")) / F.col("_sd") / F.sqrt(F.col("returns"))).alias("z")))
-    vectors = (z.groupBy("token_symbol").agg(F.collect_list(F.struct("idx", "z")).alias("_e"))
-               .select("token_symbol", _to_sparse(F.lit(size), "_e").alias("features")))
+    vectors = sparse_vectors(z, "token_symbol", size)
     model = KMeans(k=min(k, n_tokens), seed=seed, maxIter=max_iter, tol=0.0).fit(vectors)
     assigned = model.transform(vectors).select("token_symbol", F.col("prediction").cast("int").alias("cluster"))
     return stats.join(assigned, "token_symbol", "left").select("token_symbol", "cluster", "returns")

@@ -8,7 +8,7 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
-from quoteflow.operators.models import return_clusters, tick_anomalies
+from quoteflow.operators.models import return_clusters, sparse_vectors, tick_anomalies
 
 BASE_TS = 1_771_200_000_000  # an arbitrary start, in epoch milliseconds
 
@@ -61,3 +61,12 @@ def test_clusters_recover_co_moving_groups(spark):
     assert got["A1"] == got["A2"] == got["A3"]
     assert got["B1"] == got["B2"] == got["B3"]
     assert got["A1"] != got["B1"]
+
+
+def test_vectors_are_built_without_python(spark, capsys):
+    entries = spark.createDataFrame([("A", 5, 0.5), ("A", 1, -1.0), ("B", 0, 2.0), (None, 3, 1.5)], "token string, idx int, z double")
+    vectors = sparse_vectors(entries, "token", 7)
+    got = {r["token"]: (len(r["features"]), r["features"].indices.tolist(), r["features"].values.tolist()) for r in vectors.collect()}
+    assert got == {"A": (7, [1, 5], [-1.0, 0.5]), "B": (7, [0], [2.0]), None: (7, [3], [1.5])}
+    vectors.explain()
+    assert "Python" not in capsys.readouterr().out
