@@ -46,7 +46,7 @@ def merge_batches(spark: SparkSession, rows: DataFrame, root: str, batches: int
             cond = F.col("kafka_time") >= F.lit(start)
             if i < batches - 1:
                 cond = cond & (F.col("kafka_time") < F.lit(lo + width * (i + 1)))
-            table.merge(rows.where(cond).drop("kafka_time"))
+            table.merge(rows.where(cond).drop("kafka_time"), saved=True)
     out = table.current()
     return rows.drop("kafka_time").limit(0) if out is None else out
 

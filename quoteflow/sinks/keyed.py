@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow.session import materialize
@@ -26,12 +26,15 @@ class KeyedTable:
 
     ``block_by`` names the columns whose hash chooses the block (default: the
     keys), of which there are ``blocks``; give ``block`` instead to place rows
-    by an expression of your own, such as a range of offsets.
+    by an expression of your own, such as a range of offsets. Where blocks
+    cannot outgrow a bound, say with ``parts`` by how many tasks one is merged:
+    the rows of a merge are then shuffled once.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], blocks: int = 8,
-                 block_by: Sequence[str] = (), block: Column | None = None) -> None:
+                 block_by: Sequence[str] = (), block: Column | None = None, parts: int | None = None) -> None:
         self.spark, self.root, self.keys = spark, root.rstrip("/"), list(keys)
+        self.parts = parts
         by = [F.col(c) for c in block_by or keys]
         self.block = (F.pmod(F.xxhash64(*by), F.lit(blocks)) if block is None else block).cast("string")
         self._made: set[str] = set()   # block folders written by this object
@@ -82,29 +85,34 @@ class KeyedTable:
         return self._read(touched).join(wanted.select(*columns).distinct(), list(columns), "left_semi") if touched else None
 
     # -- writing ---------------------------------------------------------
-    def merge(self, batch: DataFrame, combine: Combine | None = None, batch_id: int | None = None) -> None:
+    def merge(self, batch: DataFrame, combine: Combine | None = None, batch_id: int | None = None,
+              saved: bool = False) -> None:
         """Merge ``batch``; ``combine(old, new)`` makes the new rows from the touched blocks and the batch.
 
         By default a row of the batch replaces the table's row with the same
         key, and of several such rows in a batch one stays. A batch whose
         ``batch_id`` is not above the last one merged was merged before and is
-        left out, so that a stream can repeat a batch after a failure.
+        left out, so that a stream can repeat a batch after a failure. A batch
+        is saved before it is merged, unless it is ``saved``: read from files that stay as they are.
         """
         number, folders, last_id = self._state()
         if batch_id is not None and batch_id <= last_id:
             return
-        fresh = materialize(batch.withColumn(BLOCK, self.block), "merge")
+        fresh = batch.withColumn(BLOCK, self.block)
+        fresh = fresh if saved else materialize(fresh, "merge")
         blocks = [r[0] for r in fresh.select(BLOCK).distinct().collect()]
         if not blocks:
             return
         old = [folders[b] for b in blocks if b in folders]
         fresh = fresh.drop(BLOCK)
         before = self._read(old, fresh.schema) if old else self.spark.createDataFrame([], fresh.schema)
-        merged = (combine or self._replace)(before, fresh)
+        if self.parts and combine is None:
+            merged = self._replace_by_block(before, fresh)
+        else:
+            # A block is written by one task, or by several if it is a large one.
+            merged = (combine or self._replace)(before, fresh).withColumn(BLOCK, self.block).hint("rebalance", BLOCK)
         written = f"blocks/{uuid.uuid4().hex[:12]}"
-        # A block is written by one task, or by several if it is a large one.
-        (merged.withColumn(BLOCK, self.block).hint("rebalance", BLOCK)
-         .write.partitionBy(BLOCK).parquet(f"{self.root}/{written}"))
+        (merged.write.partitionBy(BLOCK).parquet(f"{self.root}/{written}"))
         made = {name.removeprefix(f"{BLOCK}="): f"{written}/{name}" for name in self._names(f"{self.root}/{written}/{BLOCK}=*")}
         now = {b: f for b, f in folders.items() if b not in blocks} | made
         listing = [(b, f, last_id if batch_id is None else batch_id) for b, f in now.items()]
@@ -127,6 +135,14 @@ class KeyedTable:
         same = [old[k].eqNullSafe(new[k]) for k in self.keys]
         return old.join(new, same, "left_anti").unionByName(new)
 
+    def _replace_by_block(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """What ``_replace`` returns, with its blocks, each in the tasks that write it."""
+        rows = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+        rows = rows.withColumn(BLOCK, self.block).withColumn("_part", F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)))
+        same = Window.partitionBy(BLOCK, "_part", *self.keys).orderBy(F.desc("_new"))
+        return (rows.repartition(BLOCK, "_part").withColumn("_rank", F.row_number().over(same))
+                .where("_rank = 1").drop("_new", "_part", "_rank"))
+
     def _drop_superseded(self, old: Iterable[str], made: Iterable[str]) -> None:
         """Delete block folders that this object wrote and replaced a merge ago; a reader may still use the latest ones."""
         for folder in self._superseded:
@@ -140,4 +156,4 @@ def position_table(spark: SparkSession, root: str, block_size: int = 1_000_000)
     """A table of one row per source record, in blocks by topic partition and range of offsets:
     a batch of new records touches the last block of each partition."""
     block = F.concat_ws("-", "kafka_partition", F.floor(F.col("kafka_offset") / block_size).cast("string"))
-    return KeyedTable(spark, root, ["kafka_partition", "kafka_offset"], block=block)
+    return KeyedTable(spark, root, ["kafka_partition", "kafka_offset"], block=block, parts=4)

@@ -119,3 +119,16 @@ def test_value_board_over_restarts_and_late_records(spark, tmp_path):
     assert board() == {"x": (1.0, 4.0, 40.0), "y": (5.0, 4.0, 200.0), "z": (None, None, None)}
     land("coin_msgs", coin("BBB", 9, 7.0), coin("AAA", 9, 1.0))
     assert board() == board() == {"x": (1.0, 1.0, 10.0), "y": (5.0, 1.0, 50.0), "z": (None, None, None)}
+
+
+def test_merge_by_block_shuffles_once(spark, tmp_path, capsys):
+    schema = "kafka_partition int, kafka_offset long, price double"
+    old = spark.createDataFrame([(0, 1, 1.0), (0, 2, 2.0), (1, 1, 3.0)], schema)
+    new = spark.createDataFrame([(0, 2, 9.0), (0, 2, 9.0), (0, 5, 4.0)], schema)
+    table = position_table(spark, str(tmp_path / "table"), block_size=4)
+    table._replace_by_block(old, new).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    table.merge(old)
+    table.merge(new)
+    table.merge(new)
+    assert sorted(r[:3] for r in table.current().select("kafka_partition", "kafka_offset", "price").collect()) == [(0, 1, 1.0), (0, 2, 9.0), (0, 5, 4.0), (1, 1, 3.0)]
