@@ -15,7 +15,7 @@ from quoteflow.operators.quotes import POSITION
 from quoteflow.session import new_work_dir
 from quoteflow.sources.text import read_text_stream
 from quoteflow.streaming import jobs as J
-from quoteflow.streaming.common import landed_topic_stream, read_upsert_log, run_until_caught_up
+from quoteflow.streaming.common import landed_topic_stream, read_upsert_log, run_until_caught_up, topic_parts
 
 TABLES = {"coin": "coin_msgs", "floor": "floor_msgs"}
 
@@ -23,9 +23,11 @@ TABLES = {"coin": "coin_msgs", "floor": "floor_msgs"}
 def _records(spark: SparkSession, base_dir: str, feed: str) -> DataFrame:
     """The landed topic as a stream. A landed file arrives as one split, so
     each micro-batch is hash-spread on source position before the decode (a
-    live Kafka source is spread with its ``minPartitions`` option instead)."""
+    live Kafka source is spread with its ``minPartitions`` option instead).
+    The number of tasks follows the size of the topic, so a task's share does
+    not grow with it."""
     stream = landed_topic_stream(spark, base_dir, TABLES[feed])
-    return stream.repartition(spark.sparkContext.defaultParallelism, *POSITION)
+    return stream.repartition(max(spark.sparkContext.defaultParallelism, topic_parts(spark, base_dir, TABLES[feed])), *POSITION)
 
 
 def _read_folder(spark: SparkSession, root: str, columns) -> DataFrame:

@@ -31,6 +31,13 @@ def landed_topic_stream(spark: SparkSession, folder: str, table: str,
     return reader.parquet(path.removesuffix("t") + "[t]")
 
 
+def topic_parts(spark: SparkSession, folder: str, table: str, part_bytes: int = 32 * 2**20) -> int:
+    """How many parts of ``part_bytes`` the files of a landed topic make. Messages take several times that once they are unpacked."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{table}.parquet")
+    size = path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    return max(1, -(-size // part_bytes))
+
+
 def run_until_caught_up(writer, checkpoint: str, trigger_available_now: bool = True) -> StreamingQuery:
     """Start ``writer`` with its checkpoint, process everything available, stop."""
     w = writer.option("checkpointLocation", checkpoint)

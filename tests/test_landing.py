@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.sinks.keyed import position_table
 from quoteflow.sources.text import read_text_lines
-from quoteflow.streaming.common import landed_topic_stream, read_upsert_log, run_until_caught_up
+from quoteflow.streaming.common import landed_topic_stream, read_upsert_log, run_until_caught_up, topic_parts
 from quoteflow.streaming.jobs import dedup_writer, minute_bars_writer
 
 SCHEMA = "kafka_partition int, kafka_offset long, kafka_time timestamp, msg_key string, value string"
@@ -50,3 +50,13 @@ def test_last_blank_line_stays(spark, tmp_path):
     (tmp_path / "feed.txt").write_text("a\n\nb\n\n")
     lines = read_text_lines(spark, str(tmp_path / "feed.txt")).orderBy("line_no").collect()
     assert [(r["line_no"], r["line"]) for r in lines] == [(1, "a"), (2, ""), (3, "b"), (4, "")]
+
+
+def test_large_topics_are_dealt_to_more_tasks(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("sha2(cast(id as string), 256) as value")
+    for n in (1, 4):
+        for _ in range(n):
+            rows.coalesce(1).write.mode("append").parquet(str(tmp_path / f"{n}/topic.parquet"))
+    few, many = (topic_parts(spark, str(tmp_path / str(n)), "topic", part_bytes=10_000) for n in (1, 4))
+    assert few > 1 and 4 * few - 4 <= many <= 4 * few
+    assert topic_parts(spark, str(tmp_path / "4"), "topic") == 1
