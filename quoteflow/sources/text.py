@@ -14,8 +14,9 @@ FILE, PART = "file_name", "_part"
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """Lines with their file and the position at which their part of it starts."""
-    return files.select(F.col("_metadata.file_path").alias(FILE), F.col("_metadata.file_block_start").alias(PART), F.col("value").alias("line"))
+    """Lines with their file and the position at which their part of it starts. Local files are named ``file:///...`` by every reader."""
+    name = F.regexp_replace("_metadata.file_path", "^file:/(?!/)", "file:///")
+    return files.select(name.alias(FILE), F.col("_metadata.file_block_start").alias(PART), F.col("value").alias("line"))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
