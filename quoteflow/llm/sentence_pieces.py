@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import os
 import re
+import string
+from collections.abc import Iterable
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,6 @@ from sentencepiece import SentencePieceProcessor
 from quoteflow.llm.tables import read_documents
 
 SPACE = "▁"
-RUNS = re.compile(" *[^ ]+| +")
 # Longer words, such as texts without spaces, are encoded anew each time.
 KEPT_LENGTH = 40
 
@@ -36,7 +38,7 @@ class EncodedWords(dict):
         self.encode_word, self.most = encode_word, most
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encode_word(word.replace(" ", SPACE)), np.int32).tobytes()
+        ids = self.encode_word(word.replace(" ", SPACE))
         if len(word) <= KEPT_LENGTH:
             if len(self) >= self.most:
                 self.clear()
@@ -44,6 +46,49 @@ class EncodedWords(dict):
         return ids
 
 
+def word_pattern(joined: set[str]) -> re.Pattern:
+    """Words with their leading spaces, cut at punctuation and line breaks unless one of the pairs ``joined`` in pieces is there."""
+    marks = set(string.punctuation + "\n\r\t")
+    after_word = marks - {b for a, b in joined if a.isalnum()}
+    single = marks - {a for a, b in joined} - {b for a, b in joined if a != SPACE}
+    closing, alone = (re.escape("".join(sorted(c))) for c in (after_word, single))
+    kinds = [rf"[^\W_]++(?=[{closing}])"] * bool(after_word) + [f"[{alone}]"] * bool(single) + [f"[^ {alone}]+"]
+    return re.compile(f" *(?:{'|'.join(kinds)})| +")
+
+
+class PieceCodes(dict):
+    """Ids of pieces as bytes of 32-bit numbers; a character that is no piece goes out as its bytes."""
+
+    def __init__(self, pieces: dict[str, int], byte_ids: dict[int, int]) -> None:
+        super().__init__({p: np.int32(i).tobytes() for p, i in pieces.items()})
+        self.byte_ids = byte_ids
+
+    def __missing__(self, char: str) -> bytes:
+        return np.array([self.byte_ids[b] for b in char.encode()], np.int32).tobytes()
+
+
+class PieceArcs(dict):
+    """What a state and the next character lead to: the next state, and the pieces that end there, longest first.
+
+    The state is the longest end of the text so far that begins some piece, so
+    every piece that ends at a character is an end of the state there. Arcs are
+    made when they are first taken, and emptied when ``most`` are kept.
+    """
+
+    def __init__(self, pieces: Iterable[str], most: int) -> None:
+        super().__init__()
+        self.most = most
+        self.pieces = set(pieces)
+        self.begun = {p[:i] for p in self.pieces for i in range(1, len(p) + 1)}
+
+    def __missing__(self, taken: str) -> tuple[str, list[tuple[str, int]]]:
+        state = next((taken[i:] for i in range(len(taken)) if taken[i:] in self.begun), "")
+        if len(self) >= self.most:
+            self.clear()
+        self[taken] = found = state, [(state[i:], len(state) - i) for i in range(len(state) - 1) if state[i:] in self.pieces]
+        return found
+
+
 class PieceTransducer:
     """A byte-pair SentencePiece model with byte fallback, compiled for shortest-path encoding."""
 
@@ -59,14 +104,16 @@ class PieceTransducer:
             self.raw[i] = bytes([b])
         self.raw = pa.array(self.raw, pa.binary())
         self.score = {p: model.get_score(i) for p, i in self.pieces.items()}
-        self.longest = max(map(len, self.pieces))
         # Characters that meet inside some piece; no path crosses between two others.
         self.joined = {p[i : i + 2] for p in self.pieces for i in range(len(p) - 1)}
+        self.runs = word_pattern(self.joined)
         if any(SPACE in p.lstrip(SPACE) for p in self.pieces):
             raise ValueError("a piece goes on after a space, so words can't be encoded apart")
         # The step at which merging makes a piece; single characters are there from the start.
         self.order = {p: -1.0 if len(p) == 1 else -score for p, score in self.score.items()}
         self.halves = lru_cache(maxsize=None)(self._halves)
+        self.arcs = PieceArcs((p for p in self.pieces if len(p) > 1 and self.halves(p)), cache)
+        self.codes = PieceCodes(self.pieces, self.byte_ids)
         self.stays = lru_cache(maxsize=cache)(self._stays)
         self.short_path = lru_cache(maxsize=cache)(self.path)
         self.words = EncodedWords(self.encode_word, cache)
@@ -85,14 +132,14 @@ class PieceTransducer:
         return parts[0], parts[1]
 
     def _stays(self, left: str, right: str) -> bool:
-        """Whether the arc from ``left`` to ``right`` weighs nothing.
+        """Whether the arc from ``left`` to ``right`` weighs nothing, as all arcs from the start do.
 
         Undoes the merges on both sides of the border, latest first. The arc
         is barred if a merge across the border would have come before the one
         just undone; of two equal merges the left one comes first.
         """
         limit = np.inf
-        while True:
+        while left:
             across = self.order.get(left + right)
             if across is not None and across < limit:
                 return False
@@ -103,42 +150,45 @@ class PieceTransducer:
                 limit, left = a, self.halves(left)[1]
             else:
                 limit, right = b + 0.5, self.halves(right)[0]
+        return True
 
-    def encode_word(self, word: str) -> list[int]:
+    def encode_word(self, word: str) -> bytes:
         """Ids of one normalised word, whose parts between unjoined characters have paths of their own."""
-        ids: list[int] = []
+        if self.joined.issuperset(map(add, word, word[1:])):
+            return self.short_path(word) if len(word) <= KEPT_LENGTH else self.path(word)
+        ids: list[bytes] = []
         start = 0
         for end in range(1, len(word) + 1):
             if end == len(word) or word[end - 1 : end + 1] not in self.joined:
                 part = word[start:end]
-                ids.extend(self.short_path(part) if len(part) <= KEPT_LENGTH else self.path(part))
+                ids.append(self.short_path(part) if len(part) <= KEPT_LENGTH else self.path(part))
                 start = end
-        return ids
+        return b"".join(ids)
 
-    def path(self, word: str) -> list[int]:
+    def path(self, word: str) -> bytes:
         """Ids on the shortest path through ``word``."""
-        order, stays, halves = self.order, self.stays, self.halves
+        arcs, stays = self.arcs, self.stays
         last = [""]  # the piece that ends the path to each character
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end - 1):
-                piece = word[start:end]
-                if piece in order and (not start or stays(last[start], piece)) and halves(piece):
+        state = ""
+        for char in word:
+            state, ending = arcs[state + char]
+            for piece, length in ending:
+                if stays(last[-length], piece):
                     break
             else:
-                piece = word[end - 1]  # no longer piece fits; a character that is no piece goes out as its bytes
+                piece = char  # no longer piece fits
             last.append(piece)
-        ids: list[int] = []
+        pieces: list[str] = []
         end = len(word)
         while end:
-            piece = last[end]
-            ids.extend([self.pieces[piece]] if piece in self.pieces else [self.byte_ids[b] for b in reversed(piece.encode())])
-            end -= len(piece)
-        return ids[::-1]
+            pieces.append(last[end])
+            end -= len(last[end])
+        return b"".join(map(self.codes.__getitem__, reversed(pieces)))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The model's ids for each text, without start and end marks; null for null."""
-        # Words begin at a run of spaces; each is a path of its own since no piece crosses into the next.
-        coded = [b"".join(map(self.words.__getitem__, RUNS.findall(" " + t))) if t else b"" for t in texts.to_pylist()]
+        # Each word is a path of its own since no piece crosses into the next.
+        coded = [b"".join(map(self.words.__getitem__, self.runs.findall(" " + t))) if t else b"" for t in texts.to_pylist()]
         offsets = np.cumsum([0, *map(len, coded)]) // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(coded), np.int32)), mask=texts.is_null())
 
