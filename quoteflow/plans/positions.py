@@ -35,18 +35,17 @@ def merge_batches(spark: SparkSession, rows: DataFrame, root: str, batches: int
     Each merge rewrites only the offset blocks its batch touches."""
     table = position_table(spark, root)
     rows = materialize(rows, "merge-input")
-    bounds = rows.agg(F.min("kafka_time").alias("lo"), F.max("kafka_time").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
+    # One pass finds the arrival times of every block; they tell which blocks a batch touches.
+    arrival = F.unix_micros("kafka_time")
+    spans = (rows.where(F.col("kafka_time").isNotNull()).groupBy(table.block.alias("block"))
+             .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last")).collect())
+    lo, hi = min((s["first"] for s in spans), default=0), max((s["last"] for s in spans), default=0)
+    cuts = [lo + (hi - lo) * i // batches for i in range(batches)] + [hi + 1]
     for _ in range(passes):
-        if lo is None:
-            break
-        width = (hi - lo) / batches
-        for i in range(batches):
-            start = lo + width * i
-            cond = F.col("kafka_time") >= F.lit(start)
-            if i < batches - 1:
-                cond = cond & (F.col("kafka_time") < F.lit(lo + width * (i + 1)))
-            table.merge(rows.where(cond).drop("kafka_time"), saved=True)
+        for start, end in zip(cuts, cuts[1:]):
+            arrived = (F.col("kafka_time") >= F.timestamp_micros(F.lit(start))) & (F.col("kafka_time") < F.timestamp_micros(F.lit(end)))
+            touched = [s["block"] for s in spans if s["first"] < end and s["last"] >= start]
+            table.merge(rows.where(arrived).drop("kafka_time"), saved=True, blocks=touched)
     out = table.current()
     return rows.drop("kafka_time").limit(0) if out is None else out
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,7 +86,7 @@ class KeyedTable:
 
     # -- writing ---------------------------------------------------------
     def merge(self, batch: DataFrame, combine: Combine | None = None, batch_id: int | None = None,
-              saved: bool = False) -> None:
+              saved: bool = False, blocks: Collection[str] | None = None) -> None:
         """Merge ``batch``; ``combine(old, new)`` makes the new rows from the touched blocks and the batch.
 
         By default a row of the batch replaces the table's row with the same
@@ -94,13 +94,15 @@ class KeyedTable:
         ``batch_id`` is not above the last one merged was merged before and is
         left out, so that a stream can repeat a batch after a failure. A batch
         is saved before it is merged, unless it is ``saved``: read from files that stay as they are.
+        The batch is searched for the blocks it touches, unless ``blocks`` names them; it may name more, but none may be missing.
         """
         number, folders, last_id = self._state()
         if batch_id is not None and batch_id <= last_id:
             return
         fresh = batch.withColumn(BLOCK, self.block)
         fresh = fresh if saved else materialize(fresh, "merge")
-        blocks = [r[0] for r in fresh.select(BLOCK).distinct().collect()]
+        if blocks is None:
+            blocks = [r[0] for r in fresh.select(BLOCK).distinct().collect()]
         if not blocks:
             return
         old = [folders[b] for b in blocks if b in folders]
