@@ -88,7 +88,11 @@ def upsert_log_writer(root: str):
 
 def read_upsert_log(spark: SparkSession, root: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The current table of an upsert log: per key, the row of the latest batch.
-    Null key values are a key of their own."""
+    Null key values are a key of their own. A batch holds a key once, so a log
+    of one batch is read as it is, without a shuffle."""
     df = spark.read.parquet(root)
+    batches = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{BATCH_COL}=*")
+    if len(batches.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(batches)) == 1:
+        return df.select(*columns)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
     return (df.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).select(*columns))

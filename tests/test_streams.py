@@ -14,7 +14,7 @@ from quoteflow.feeds import COIN
 from quoteflow.plans import analytics, floor, ingest, positions, streams
 from quoteflow.plans.common import coin_accepted
 from quoteflow.session import new_work_dir
-from quoteflow.streaming.common import landed_topic_stream, read_upsert_log, run_until_caught_up
+from quoteflow.streaming.common import landed_topic_stream, read_upsert_log, run_until_caught_up, upsert_log_writer
 from quoteflow.streaming.jobs import counts_writer, ingest_writer
 from tests.brute import ohlc, usable
 from tests.frames import assert_same_rows
@@ -80,6 +80,18 @@ def test_stream_bars_equal_batch_bars(spark, sf001):
                      analytics.coin_ohlc_minute(spark, sf001).toPandas())
 
 
+def test_upsert_log_is_shuffled_only_if_batches_can_replace_each_other(spark, tmp_path):
+    write, keys = upsert_log_writer(str(tmp_path / "log")), ["token", "minute"]
+    rows = lambda *rows: spark.createDataFrame(rows, "token string, minute int, ticks long")
+    read = lambda: read_upsert_log(spark, str(tmp_path / "log"), keys, [*keys, "ticks"])
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    write(rows(("a", 1, 1), (None, 1, 2), (None, None, 3)), 0)
+    assert shuffles(read()) == 0 and sorted(map(tuple, read().collect()), key=str) == [("a", 1, 1), (None, 1, 2), (None, None, 3)]
+    write(rows(("a", 1, 5), (None, 1, 6), ("b", 1, 7)), 1)
+    assert shuffles(read()) == 1
+    assert sorted(map(tuple, read().collect()), key=str) == [("a", 1, 5), ("b", 1, 7), (None, 1, 6), (None, None, 3)]
+
+
 def test_stream_latest_equals_batch_latest(spark, sf001):
     assert_same_rows(streams.floor_stream_latest(spark, sf001).toPandas(),
                      floor.floor_latest_snapshot(spark, sf001).toPandas())
