coin_stream_ingest: a micro-batch carries only the columns it writes

Symptom: The stream dealt and kept whole messages with all their columns, although it writes only typed rows and the text of rejected messages.
Evidence: A kept micro-batch held key, arrival time and text of every message, and is read twice, once for each table; on 0.06 GB 128 MB were shuffled.
Fix: The stream selects the columns of both tables before a micro-batch is kept. Text stays only where a message is rejected.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 795 -> 831 s, shuffle 1.32 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 2.44 GB, longest task 38 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4373 -> 3479 s, shuffle 8.34 -> 6.65 GB, spill 0.00 -> 0.00 GB, read 24.65 -> 15.17 GB, longest task 46 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 844 -> 741 s, shuffle 1.31 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 2.44 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -34,13 +34,16 @@ def raw_timestamp_event_time(decoded: DataFrame, delay: str = "1 minute", value_
 
 def ingest_writer(records: DataFrame, spec: FeedSpec, target: str, quarantine: str, zone: str = "UTC"):
     """The feed's ingest as a stream: accepted rows to ``target`` and rejected
-    messages with their reason to ``quarantine``, once per micro-batch."""
+    messages with their reason to ``quarantine``, once per micro-batch.
+    A micro-batch is kept while both are written, so it carries only their
+    columns, and the text of rejected messages alone."""
     decoded = zero_delay_event_time(decode_feed(records, spec, zone))
+    text = F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value")
     write = batch_folder_writer(
         {"target": lambda b: accepted_rows(b, spec),
          "quarantine": lambda b: rejected_rows(b, POSITION)},
         {"target": target, "quarantine": quarantine})
-    return decoded.writeStream.foreachBatch(write)
+    return decoded.select(*POSITION, text, *spec.columns, "reject_reason").writeStream.foreachBatch(write)
 
 
 def archive_load_writer(lines: DataFrame, target: str, quarantine: str):

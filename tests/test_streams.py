@@ -14,6 +14,7 @@ from quoteflow.feeds import COIN
 from quoteflow.plans import analytics, floor, ingest, positions, streams
 from quoteflow.plans.common import coin_accepted
 from quoteflow.session import new_work_dir
+from quoteflow.streaming import jobs
 from quoteflow.streaming.common import landed_topic_stream, read_upsert_log, run_until_caught_up, upsert_log_writer
 from quoteflow.streaming.jobs import counts_writer, ingest_writer
 from tests.brute import ohlc, usable
@@ -30,6 +31,26 @@ def test_coin_stream_equals_batch(spark, sf001):
     assert again.count() == target.count()
 
 
+def test_ingest_keeps_only_what_it_writes(spark, tmp_path, monkeypatch):
+    """Messages made up for the test: a good one, its copy, and three bad ones, one without text."""
+    good, bad = '{"web_time": "2026-03-01 10:00:00", "token_symbol": "AAA", "coin2usd": "2.5"}', '{"web_time": "soon"}'
+    rows = [(0, 1, "k", good), (0, 1, "k", good), (0, 2, None, bad), (1, 1, "k", None), (1, 2, "k", "cut {")]
+    spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, msg_key string, value string").write.parquet(f"{tmp_path}/coin_msgs.parquet")
+    batches, make = [], jobs.batch_folder_writer
+
+    def seen(*outputs):
+        write = make(*outputs)
+        return lambda batch, batch_id: batches.append((batch.columns, [r["value"] for r in batch.collect()])) or write(batch, batch_id)
+
+    monkeypatch.setattr(jobs, "batch_folder_writer", seen)
+    target, quarantine = streams.run_ingest(spark, str(tmp_path), COIN, f"{tmp_path}/work")
+    (columns, texts), = batches
+    assert columns == ["kafka_partition", "kafka_offset", "value", *COIN.columns, "reject_reason"]
+    assert sorted(texts, key=str) == sorted([None, None, None, bad, "cut {"], key=str)
+    assert [(r["token_symbol"], r["coin2rmb"], r["coin2usd"]) for r in target.collect()] == [("AAA", 0.0, 2.5)] * 2
+    assert sorted(map(tuple, quarantine.collect())) == [(0, 2, bad, "bad_time"), (1, 1, None, "malformed_json"), (1, 2, "cut {", "malformed_json")]
+
+
 def test_floor_stream_equals_batch(spark, sf001):
     assert_same_rows(streams.floor_stream_ingest(spark, sf001).toPandas(), ingest.floor_ingest(spark, sf001).toPandas())
 
